@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns, for testing."""
+
+from __future__ import annotations
+
+
+def oracle_sql() -> dict[str, str]:
+    return {}
