@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velomart.plans import approximate, checks, customers, inventory, reports, sales, staff
+from velomart.plans import (
+    approximate,
+    checks,
+    customers,
+    exports,
+    increments,
+    inventory,
+    reports,
+    sales,
+    staff,
+)
 from velomart.plans.loading import ABORT, QUARANTINE, Warehouse, refresh, warehouse
 from velomart.session import scratch_path
 
@@ -333,3 +343,31 @@ def approx_top_products(spark, raw_dir):
 
 def basket_product_pairs(spark, raw_dir):
     return approximate.basket_product_pairs(tables(spark, raw_dir))
+
+
+# Exports, ad-hoc SQL and incremental loads -------------------------------------------------
+
+
+def report_export_csv(spark, raw_dir):
+    """Export the stock report as header CSV and read it back."""
+    return exports.export_stock_report(spark, tables(spark, raw_dir), scratch_path(spark, "stock-report-csv"))
+
+
+def sql_adhoc(spark, raw_dir, text: str = exports.EXAMPLE_SQL):
+    """Run Spark SQL text over the typed tables (`{orders}` names the orders table)."""
+    return exports.run_sql(spark, tables(spark, raw_dir), text)
+
+
+def orders_upsert_latest(spark, raw_dir):
+    return increments.orders_upsert_latest(tables(spark, raw_dir))
+
+
+def order_lines_upsert_latest(spark, raw_dir):
+    return increments.order_lines_upsert_latest(tables(spark, raw_dir))
+
+
+def orders_incremental_append(spark, raw_dir, max_batches: int | None = None):
+    """Load orders as an initial batch plus one batch per extract day; returns the table."""
+    batches = increments.OrderBatches(spark, tables(spark, raw_dir), scratch_path(spark, "order-batches"))
+    batches.apply(max_batches)
+    return batches.table()

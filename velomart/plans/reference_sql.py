@@ -569,6 +569,86 @@ BASKET_PRODUCT_PAIRS_SQL = with_lines(
     "HAVING count(*) >= (SELECT th FROM t)"
 )
 
+_ORDER_COLS = "order_id, customer_id, order_status, order_date, required_date, shipped_date, store_id, staff_id, extracted_at"
+_LINE_COLS = "order_id, item_id, product_id, quantity, list_price, discount, extracted_at"
+
+
+def _typed_cols(cols: str) -> str:
+    return ", ".join(f"t_{c.strip()} AS {c.strip()}" for c in cols.split(","))
+
+
+ORDERS_UPSERT_LATEST_SQL = with_loaded(
+    f"SELECT {_ORDER_COLS} FROM (SELECT {_typed_cols(_ORDER_COLS)}, row_number() OVER (PARTITION BY t_order_id "
+    "ORDER BY t_extracted_at DESC, row_number DESC) AS k FROM c_orders "
+    "WHERE len(reasons) = 0 OR reasons = ['duplicate_key']) WHERE k = 1"
+)
+
+ORDER_LINES_UPSERT_LATEST_SQL = with_loaded(
+    f"SELECT {_LINE_COLS} FROM (SELECT {_typed_cols(_LINE_COLS)}, row_number() OVER (PARTITION BY t_order_id, t_item_id "
+    "ORDER BY t_extracted_at DESC, row_number DESC) AS k FROM c_order_items "
+    "WHERE len(reasons) = 0 OR reasons = ['duplicate_key']) WHERE k = 1"
+)
+
+ORDERS_INCREMENTAL_APPEND_SQL = with_loaded(
+    f"SELECT {_ORDER_COLS} FROM (SELECT {_typed_cols(_ORDER_COLS)}, row_number() OVER (PARTITION BY t_order_id "
+    "ORDER BY CASE WHEN t_extracted_at < TIMESTAMP '2023-01-01' THEN DATE '1900-01-01' "
+    "ELSE CAST(t_extracted_at AS DATE) END, row_number) AS k FROM c_orders "
+    "WHERE len(reasons) = 0 OR reasons = ['duplicate_key']) WHERE k = 1"
+)
+
+REPORT_EXPORT_CSV_SQL = STOCK_BY_STORE_PRODUCT_SQL
+
+SQL_ADHOC_SQL = with_loaded(
+    "SELECT s.store_name, o.order_status, count(DISTINCT o.order_id) AS orders, "
+    f"CAST(sum({_net('i')}) AS {NET38}) AS net_sales FROM l_orders o "
+    "JOIN l_stores s ON o.store_id = s.store_id JOIN l_order_items i ON i.order_id = o.order_id "
+    "GROUP BY s.store_name, o.order_status"
+)
+
+# Manager chains by recursion: each step follows one manager link to a loaded member,
+# stopping before the member itself or a member already on the path.
+
+STAFF_MANAGEMENT_CHAIN_SQL = (
+    LOADED_TABLES_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
+    + """,
+walk(staff_id, cur, depth, path) AS (
+  SELECT staff_id, staff_id, 0, [staff_id] FROM l_staffs
+  UNION ALL
+  SELECT w.staff_id, m.staff_id, w.depth + 1, list_append(w.path, m.staff_id)
+  FROM walk w JOIN l_staffs c ON c.staff_id = w.cur JOIN l_staffs m ON m.staff_id = c.manager_id
+  WHERE NOT list_contains(w.path, m.staff_id)
+),
+last AS (
+  SELECT staff_id, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY staff_id
+)
+SELECT l.staff_id,
+  CASE WHEN c.manager_id IS NULL THEN 'top'
+       WHEN NOT EXISTS (SELECT 1 FROM l_staffs x WHERE x.staff_id = c.manager_id) THEN 'unknown'
+       ELSE 'loop' END AS status,
+  CASE WHEN c.manager_id IS NULL OR NOT EXISTS (SELECT 1 FROM l_staffs x WHERE x.staff_id = c.manager_id)
+       THEN l.cur END AS top_id,
+  CAST(CASE WHEN c.manager_id IS NULL OR NOT EXISTS (SELECT 1 FROM l_staffs x WHERE x.staff_id = c.manager_id)
+       THEN l.depth END AS INTEGER) AS depth
+FROM last l JOIN l_staffs c ON c.staff_id = l.cur"""
+)
+
+TEAM_SALES_ROLLUP_SQL = (
+    LOADED_TABLES_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
+    + ","
+    + JOINED_LINES
+    + """,
+walk(staff_id, cur, path) AS (
+  SELECT staff_id, staff_id, [staff_id] FROM l_staffs
+  UNION ALL
+  SELECT w.staff_id, m.staff_id, list_append(w.path, m.staff_id)
+  FROM walk w JOIN l_staffs c ON c.staff_id = w.cur JOIN l_staffs m ON m.staff_id = c.manager_id
+  WHERE NOT list_contains(w.path, m.staff_id)
+),
+sales AS (SELECT staff_id, sum(net) AS net FROM jl WHERE staff_id IS NOT NULL GROUP BY staff_id)
+SELECT w.cur AS staff_id, count(*) AS team_size, CAST(coalesce(sum(s.net), 0) AS DECIMAL(38,6)) AS team_net_sales
+FROM walk w LEFT JOIN sales s ON s.staff_id = w.staff_id GROUP BY w.cur"""
+)
+
 
 def oracle_sql() -> dict[str, str]:
     """Reference SQL per job name."""
@@ -625,6 +705,13 @@ def oracle_sql() -> dict[str, str]:
         "out_of_stock_in_demand": OUT_OF_STOCK_IN_DEMAND_SQL,
         "stock_cover_days": STOCK_COVER_DAYS_SQL,
         "basket_product_pairs": BASKET_PRODUCT_PAIRS_SQL,
+        "orders_upsert_latest": ORDERS_UPSERT_LATEST_SQL,
+        "order_lines_upsert_latest": ORDER_LINES_UPSERT_LATEST_SQL,
+        "orders_incremental_append": ORDERS_INCREMENTAL_APPEND_SQL,
+        "report_export_csv": REPORT_EXPORT_CSV_SQL,
+        "sql_adhoc": SQL_ADHOC_SQL,
+        "staff_management_chain": STAFF_MANAGEMENT_CHAIN_SQL,
+        "team_sales_rollup": TEAM_SALES_ROLLUP_SQL,
     }
     for s in LOAD_ORDER:
         job = {"orders": "load_shop_orders", "order_items": "load_order_lines"}.get(s.name, f"load_{s.name}")

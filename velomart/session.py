@@ -32,3 +32,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/velomart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, on whatever file system its URI names."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))

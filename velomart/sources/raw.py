@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velomart.session import path_exists
+
 ROW = "row_number"
 
 RAW_TABLES = (
@@ -83,9 +85,12 @@ class RawTables:
         self.raw_dir = raw_dir
         self.names = tuple(names)
         self._cache: dict[str, DataFrame] = {}
+        self._exists: dict[str, bool] = {}
 
     def exists(self, name: str) -> bool:
-        return os.path.exists(raw_path(self.raw_dir, name))
+        if name not in self._exists:
+            self._exists[name] = path_exists(self.spark, raw_path(self.raw_dir, name))
+        return self._exists[name]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
