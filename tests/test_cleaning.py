@@ -82,6 +82,9 @@ def test_integer(spark, text, value, ok):
         ("2016-02-30", None),
         ("2022-13-01", None),
         ("2016010", None),
+        ("00000101", None),
+        ("12/31/2016", dt.date(2016, 12, 31)),
+        ("1/2/16", None),
         ("unknown", None),
         ("N/A", None),
         (None, None),

@@ -21,10 +21,8 @@ INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 TRUE_WORDS = ("t", "true", "y", "yes")
 FALSE_WORDS = ("f", "false", "n", "no")
 
-# Accepted date layouts once any time of day is cut off.
-DATE_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-DATE_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-DATE_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Accepted date layouts once any time of day is cut off: yyyy-M-d, yyyyMMdd, M/d/yyyy.
+DATE_LAYOUT = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{8}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})$"
 
 
 def _c(col: Column | str) -> Column:
@@ -97,23 +95,17 @@ def to_date(col: Column | str) -> Column:
     """Date text in one of three layouts, with any time of day cut off; NULL when unreadable.
 
     The text is trimmed and cut at the first blank or 'T'. What is left must be
-    `yyyy-M-d`, `yyyyMMdd` or `M/d/yyyy` in full, and name a real calendar date.
+    `yyyy-M-d`, `yyyyMMdd` or `M/d/yyyy` in full (one regular expression checks the layout)
+    and name a real calendar date from year 1 on (the strict date parser checks that).
     """
     t = _present(col)
     day = F.regexp_extract(t, r"^[^ T]*", 0)
-
-    def canon(y: Column, m: Column, d: Column) -> Column:
-        return F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-
-    iso = canon(*(F.regexp_extract(day, DATE_ISO, i) for i in (1, 2, 3)))
-    compact = canon(*(F.regexp_extract(day, DATE_COMPACT, i) for i in (1, 2, 3)))
-    us = canon(*(F.regexp_extract(day, DATE_US, i) for i in (3, 1, 2)))
-    text = (
-        F.when(day.rlike(DATE_ISO), iso)
-        .when(day.rlike(DATE_COMPACT), compact)
-        .when(day.rlike(DATE_US), us)
+    parsed = F.coalesce(
+        F.try_to_date(day, "yyyy-M-d"),
+        F.try_to_date(day, "yyyyMMdd"),
+        F.try_to_date(day, "M/d/yyyy"),
     )
-    return F.try_to_date(text, "yyyy-MM-dd")
+    return F.when(day.rlike(DATE_LAYOUT) & (F.year(parsed) >= 1), parsed)
 
 
 def fit_length(col: Column | str, n: int) -> Column:

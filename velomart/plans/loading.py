@@ -157,8 +157,9 @@ def load_table(
 ) -> LoadResult:
     """Check one raw extract against the parents already written under `target` and write it.
 
-    Three passes over the extract's rows, each reading what the previous one wrote: the
-    row checks with their foreign-key joins; the key rule, which adds `duplicate_key` and
+    Up to three passes over the extract's rows, each reading what the previous one wrote:
+    the row checks with their foreign-key joins (tables without foreign keys skip this
+    pass, their checks being a projection); the key rule, which adds `duplicate_key` and
     the winner's position (counting accepted and rejected rows as it writes); and the
     split into the typed table and the quarantine table.
     """
@@ -169,10 +170,14 @@ def load_table(
         return LoadResult(s.name, "skipped", 0, 0)
     written = Warehouse(spark, target)
     parents = {fk.parent: written.table(fk.parent) for fk in s.foreign_keys}
-    Q.check_rows(s, raw.table(s.source), parents).write.mode("overwrite").parquet(
-        staging_path(target, s.name)
-    )
-    staged = spark.read.parquet(staging_path(target, s.name))
+    checked = Q.check_rows(s, raw.table(s.source), parents)
+    if s.foreign_keys:
+        # The key rule reads the checked rows twice; writing them once keeps the
+        # foreign-key joins from running twice and cuts the lineage.
+        checked.write.mode("overwrite").parquet(staging_path(target, s.name))
+        staged = spark.read.parquet(staging_path(target, s.name))
+    else:
+        staged = checked
     obs = Observation(f"load_{s.name}")
     coded = Q.all_codes(s, staged).observe(
         obs,

@@ -84,11 +84,12 @@ def _date(x: str) -> str:
         f"lpad(regexp_extract({d}, '^([0-9]{{1,2}})/', 1), 2, '0') || '-' || "
         f"lpad(regexp_extract({d}, '/([0-9]{{1,2}})/', 1), 2, '0')"
     )
-    return (
+    parsed = (
         f"(CASE WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_cast({iso} AS DATE) "
         f"WHEN regexp_full_match({d}, '[0-9]{{8}}') THEN try_cast({compact} AS DATE) "
         f"WHEN regexp_full_match({d}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_cast({us} AS DATE) END)"
     )
+    return f"(CASE WHEN year({parsed}) >= 1 THEN {parsed} END)"
 
 
 def _typed(s: TableSpec, name: str) -> str:
