@@ -132,7 +132,8 @@ def _local_codes(s: TableSpec) -> list[str]:
     return out
 
 
-def _table_ctes(s: TableSpec) -> str:
+def _table_ctes(s: TableSpec, p: str = "", parents: str = "l_") -> str:
+    """CTEs for one table; `p` prefixes their names, `parents` names the parent tables."""
     cols = ", ".join(f'"{c}"' for c in s.column_names)
     typed = ", ".join(f"{_typed(s, c)} AS t_{c}" for c in s.column_names)
     local = ", ".join(_local_codes(s)) or "NULL"
@@ -141,7 +142,7 @@ def _table_ctes(s: TableSpec) -> str:
     fk_codes = []
     for i, fk in enumerate(s.foreign_keys):
         joins.append(
-            f"LEFT JOIN (SELECT {fk.parent_column} AS k FROM l_{fk.parent}) p{i} ON p{i}.k = x.t_{fk.column}"
+            f"LEFT JOIN (SELECT {fk.parent_column} AS k FROM {parents}{fk.parent}) p{i} ON p{i}.k = x.t_{fk.column}"
         )
         fk_codes.append(f"CASE WHEN x.t_{fk.column} IS NOT NULL AND p{i}.k IS NULL THEN 'fk:{fk.column}' END")
     codes = "[" + ", ".join([local] + fk_codes) + "]"
@@ -149,27 +150,27 @@ def _table_ctes(s: TableSpec) -> str:
     on = " AND ".join(f"f.t_{k} = w.t_{k}" for k in s.key)
     acc_cols = ", ".join(f"t_{c} AS {c}" for c in s.column_names)
     return f"""
-x_{n} AS (
+{p}x_{n} AS (
   SELECT row_number() OVER () AS row_number, {cols} FROM {s.source}
 ),
-t_{n} AS (
-  SELECT row_number, {cols}, {typed} FROM x_{n}
+{p}t_{n} AS (
+  SELECT row_number, {cols}, {typed} FROM {p}x_{n}
 ),
-f_{n} AS (
+{p}f_{n} AS (
   SELECT x.*, list_filter({codes}, lambda v: v IS NOT NULL) AS codes
-  FROM (SELECT * FROM t_{n}) x {" ".join(joins)}
+  FROM (SELECT * FROM {p}t_{n}) x {" ".join(joins)}
 ),
-w_{n} AS (
-  SELECT {keys}, min(row_number) AS winner FROM f_{n} WHERE len(codes) = 0 GROUP BY {keys}
+{p}w_{n} AS (
+  SELECT {keys}, min(row_number) AS winner FROM {p}f_{n} WHERE len(codes) = 0 GROUP BY {keys}
 ),
-c_{n} AS (
+{p}c_{n} AS (
   SELECT f.*, w.winner AS winner_row_number,
     list_sort(list_distinct(CASE WHEN len(f.codes) = 0 AND f.row_number <> w.winner
       THEN ['duplicate_key'] ELSE f.codes END)) AS reasons
-  FROM f_{n} f LEFT JOIN w_{n} w ON {on} AND len(f.codes) = 0
+  FROM {p}f_{n} f LEFT JOIN {p}w_{n} w ON {on} AND len(f.codes) = 0
 ),
-l_{n} AS (
-  SELECT {acc_cols} FROM c_{n} WHERE len(reasons) = 0
+{p}l_{n} AS (
+  SELECT {acc_cols} FROM {p}c_{n} WHERE len(reasons) = 0
 )"""
 
 
@@ -651,6 +652,47 @@ FROM walk w LEFT JOIN sales s ON s.staff_id = w.staff_id GROUP BY w.cur"""
 )
 
 
+def _abort_ctes(s: TableSpec) -> str:
+    """Abort mode: a table with any rejected row is written empty (`a_out_<table>`)."""
+    return _table_ctes(s, "a_", "a_out_") + f""",
+a_out_{s.name} AS (
+  SELECT * FROM a_l_{s.name} WHERE NOT EXISTS (SELECT 1 FROM a_c_{s.name} WHERE len(reasons) > 0)
+)"""
+
+
+WAREHOUSE_REFRESH_ABORT_SQL = (
+    "WITH "
+    + ",".join(_abort_ctes(s) for s in LOAD_ORDER)
+    + "\n"
+    + " UNION ALL ".join(
+        f"SELECT '{s.name}' AS table_name, "
+        f"CASE WHEN count(*) FILTER (WHERE len(reasons) > 0) > 0 THEN 'aborted' ELSE 'loaded' END AS status, "
+        f"CASE WHEN count(*) FILTER (WHERE len(reasons) > 0) > 0 THEN 0 ELSE count(*) END AS loaded, "
+        f"count(*) FILTER (WHERE len(reasons) > 0) AS rejected FROM a_c_{s.name}"
+        for s in LOAD_ORDER
+    )
+)
+
+_REPORT_ORDER = (
+    ("customers_head", CUSTOMERS_HEAD_SQL),
+    ("orders_by_city", ORDERS_BY_CITY_SQL),
+    ("avg_price_by_category", AVG_PRICE_BY_CATEGORY_SQL),
+    ("price_range_by_brand", PRICE_RANGE_BY_BRAND_SQL),
+    ("sales_by_store", SALES_BY_STORE_SQL),
+    ("quantity_by_category", QUANTITY_BY_CATEGORY_SQL),
+    ("avg_discount_by_product", AVG_DISCOUNT_BY_PRODUCT_SQL),
+    ("staff_activity_by_store", STAFF_ACTIVITY_BY_STORE_SQL),
+    ("customer_total_spent", CUSTOMER_TOTAL_SPENT_SQL),
+    ("stock_by_store_product", STOCK_BY_STORE_PRODUCT_SQL),
+)
+
+REPORT_BATCH_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS number, '{name}' AS name, 'ok' AS status, "
+    f"(SELECT count(*) FROM ({sql})) AS row_count"
+    for i, (name, sql) in enumerate(_REPORT_ORDER, start=1)
+)
+
+
 def oracle_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     out = {
@@ -713,6 +755,8 @@ def oracle_sql() -> dict[str, str]:
         "sql_adhoc": SQL_ADHOC_SQL,
         "staff_management_chain": STAFF_MANAGEMENT_CHAIN_SQL,
         "team_sales_rollup": TEAM_SALES_ROLLUP_SQL,
+        "warehouse_refresh_abort": WAREHOUSE_REFRESH_ABORT_SQL,
+        "report_batch": REPORT_BATCH_SQL,
     }
     for s in LOAD_ORDER:
         job = {"orders": "load_shop_orders", "order_items": "load_order_lines"}.get(s.name, f"load_{s.name}")
