@@ -6,7 +6,8 @@ are checked against the accepted rows of their parents, so rejections cascade. N
 written; reports built on it are single Spark plans that Catalyst prunes and optimizes end
 to end.
 
-`refresh` is the production job: it rebuilds the nine typed tables parents-first, writes
+`refresh` is the production job: it rebuilds the nine typed tables parents-first (tables
+whose parents are all written load side by side), writes
 every checked row with its reasons once (which also cuts the lineage before children are
 checked), then writes the typed table and the quarantine table from that, and reports
 loaded and rejected counts per table. In abort mode a table with any rejected row is
@@ -18,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -238,10 +240,29 @@ def refresh(
         raise ValueError(f"unknown mode {mode!r}")
     raw = RawTables(spark, raw_dir)
     needed = ancestors(upto) if upto else {s.name for s in LOAD_ORDER}
-    results = [load_table(spark, raw, s, target, mode) for s in LOAD_ORDER if s.name in needed]
+    done: dict[str, LoadResult] = {}
+    for level in load_levels():
+        todo = [s for s in level if s.name in needed]
+        # Tables of one level reference only tables of earlier levels, which are written
+        # by now, so they load side by side as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+            for s, r in zip(todo, pool.map(lambda s: load_table(spark, raw, s, target, mode), todo)):
+                done[s.name] = r
+    results = [done[s.name] for s in LOAD_ORDER if s.name in done]
     return spark.createDataFrame([r.__dict__ for r in results], RESULT_SCHEMA)
 
 
+def load_levels() -> list[list[TableSpec]]:
+    """Tables grouped by depth in the foreign-key graph: parents always in earlier groups."""
+    depth: dict[str, int] = {}
+    for s in LOAD_ORDER:
+        depth[s.name] = 1 + max((depth[fk.parent] for fk in s.foreign_keys), default=-1)
+    levels: dict[int, list[TableSpec]] = {}
+    for s in LOAD_ORDER:
+        levels.setdefault(depth[s.name], []).append(s)
+    return [levels[d] for d in sorted(levels)]
+
+
 _MEMO: dict[tuple, str] = {}
 _MEMO_LOCK = threading.Lock()
 
