@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velomart.plans import (
     approximate,
+    audits,
     checks,
     customers,
     exports,
@@ -371,3 +372,14 @@ def orders_incremental_append(spark, raw_dir, max_batches: int | None = None):
     batches = increments.OrderBatches(spark, tables(spark, raw_dir), scratch_path(spark, "order-batches"))
     batches.apply(max_batches)
     return batches.table()
+
+
+# Extract audits -------------------------------------------------------------------------
+
+
+def order_line_corrections(spark, raw_dir):
+    return audits.order_line_corrections(tables(spark, raw_dir))
+
+
+def price_changes_by_product(spark, raw_dir):
+    return audits.price_changes_by_product(tables(spark, raw_dir))

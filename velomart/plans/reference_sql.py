@@ -692,6 +692,21 @@ REPORT_BATCH_SQL = " UNION ALL ".join(
     for i, (name, sql) in enumerate(_REPORT_ORDER, start=1)
 )
 
+ORDER_LINE_CORRECTIONS_SQL = (
+    "WITH r AS (SELECT row_number() OVER () AS rn, * FROM order_lines) "
+    "SELECT order_id, item_id, count(*) AS versions, arg_min(quantity, rn) AS first_quantity, "
+    "arg_max(quantity, (extracted_at, rn)) AS latest_quantity, arg_min(extracted_at, rn) AS first_extracted_at, "
+    "max(extracted_at) AS latest_extracted_at FROM r WHERE order_id IS NOT NULL AND item_id IS NOT NULL "
+    "GROUP BY order_id, item_id HAVING count(DISTINCT coalesce(CAST(quantity AS VARCHAR), 'null')) > 1"
+)
+
+PRICE_CHANGES_BY_PRODUCT_SQL = (
+    f"WITH r AS (SELECT row_number() OVER () AS rn, product_id, {_dec('list_price', 'DECIMAL(12,2)')} AS price "
+    "FROM products) SELECT product_id, count(*) AS rows, arg_min(price, rn) AS first_price, "
+    "arg_max(price, rn) AS last_price FROM r WHERE product_id IS NOT NULL GROUP BY product_id "
+    "HAVING count(DISTINCT coalesce(CAST(price AS VARCHAR), 'null')) > 1"
+)
+
 
 def oracle_sql() -> dict[str, str]:
     """Reference SQL per job name."""
@@ -757,6 +772,8 @@ def oracle_sql() -> dict[str, str]:
         "team_sales_rollup": TEAM_SALES_ROLLUP_SQL,
         "warehouse_refresh_abort": WAREHOUSE_REFRESH_ABORT_SQL,
         "report_batch": REPORT_BATCH_SQL,
+        "order_line_corrections": ORDER_LINE_CORRECTIONS_SQL,
+        "price_changes_by_product": PRICE_CHANGES_BY_PRODUCT_SQL,
     }
     for s in LOAD_ORDER:
         job = {"orders": "load_shop_orders", "order_items": "load_order_lines"}.get(s.name, f"load_{s.name}")
