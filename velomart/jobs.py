@@ -18,6 +18,7 @@ from velomart.plans import (
     exports,
     increments,
     inventory,
+    relational,
     reports,
     sales,
     staff,
@@ -383,3 +384,74 @@ def order_line_corrections(spark, raw_dir):
 
 def price_changes_by_product(spark, raw_dir):
     return audits.price_changes_by_product(tables(spark, raw_dir))
+
+
+# Relational building blocks ---------------------------------------------------------------
+
+
+def table_scan(spark, raw_dir):
+    return relational.table_scan(tables(spark, raw_dir))
+
+
+def project_alias(spark, raw_dir):
+    return relational.project_alias(tables(spark, raw_dir))
+
+
+def join_inner(spark, raw_dir):
+    return relational.join_inner(tables(spark, raw_dir))
+
+
+def join_chain(spark, raw_dir):
+    return relational.join_chain(tables(spark, raw_dir))
+
+
+def join_star(spark, raw_dir):
+    return relational.join_star(tables(spark, raw_dir))
+
+
+def group_by_key(spark, raw_dir):
+    return relational.group_by_key(tables(spark, raw_dir))
+
+
+def group_by_multi_key(spark, raw_dir):
+    return relational.group_by_multi_key(tables(spark, raw_dir))
+
+
+def agg_count(spark, raw_dir):
+    return relational.agg_count(tables(spark, raw_dir))
+
+
+def agg_sum(spark, raw_dir):
+    return relational.agg_sum(tables(spark, raw_dir))
+
+
+def agg_avg(spark, raw_dir):
+    return relational.agg_avg(tables(spark, raw_dir))
+
+
+def agg_min_max(spark, raw_dir):
+    return relational.agg_min_max(tables(spark, raw_dir))
+
+
+def agg_conditional(spark, raw_dir):
+    return relational.agg_conditional(tables(spark, raw_dir))
+
+
+def decimal_arithmetic(spark, raw_dir):
+    return relational.decimal_arithmetic(tables(spark, raw_dir))
+
+
+def string_concat(spark, raw_dir):
+    return relational.string_concat(tables(spark, raw_dir))
+
+
+def sort_desc(spark, raw_dir):
+    return relational.sort_desc(tables(spark, raw_dir))
+
+
+def sort_asc_multi(spark, raw_dir):
+    return relational.sort_asc_multi(tables(spark, raw_dir))
+
+
+def limit_rows(spark, raw_dir):
+    return relational.limit_rows(tables(spark, raw_dir))

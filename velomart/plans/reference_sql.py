@@ -708,6 +708,28 @@ PRICE_CHANGES_BY_PRODUCT_SQL = (
 )
 
 
+# The relational building blocks, one construct each.
+RELATIONAL_SQL = {
+    "table_scan": with_loaded("SELECT * FROM l_customers"),
+    "project_alias": with_loaded("SELECT order_id, customer_id AS buyer_id, store_id AS shop_id FROM l_orders"),
+    "join_inner": with_loaded("SELECT p.product_id, p.product_name, c.category_name FROM l_products p JOIN l_categories c ON p.category_id = c.category_id"),
+    "join_chain": with_loaded("SELECT i.order_id, i.item_id, s.store_name FROM l_order_items i JOIN l_orders o ON i.order_id = o.order_id JOIN l_stores s ON o.store_id = s.store_id"),
+    "join_star": with_loaded("SELECT o.order_id, c.city, s.store_name FROM l_orders o JOIN l_customers c ON o.customer_id = c.customer_id JOIN l_stores s ON o.store_id = s.store_id"),
+    "group_by_key": with_loaded("SELECT store_id, count(*) AS orders FROM l_orders GROUP BY store_id"),
+    "group_by_multi_key": with_loaded("SELECT c.first_name, c.last_name, count(o.order_id) AS orders FROM l_orders o JOIN l_customers c ON o.customer_id = c.customer_id GROUP BY c.customer_id, c.first_name, c.last_name"),
+    "agg_count": with_loaded("SELECT count(*) AS customers, count(phone) AS with_phone, count(email) AS with_email FROM l_customers"),
+    "agg_sum": with_loaded("SELECT order_id, CAST(sum(quantity) AS BIGINT) AS units FROM l_order_items GROUP BY order_id"),
+    "agg_avg": with_loaded("SELECT brand_id, CAST(sum(list_price) AS DOUBLE) / count(list_price) AS avg_price FROM l_products GROUP BY brand_id"),
+    "agg_min_max": with_loaded("SELECT store_id, min(order_date) AS first_order, max(order_date) AS last_order FROM l_orders GROUP BY store_id"),
+    "agg_conditional": with_loaded("SELECT store_id, CAST(sum(CASE WHEN active THEN 1 ELSE 0 END) AS BIGINT) AS active_staff, CAST(sum(CASE WHEN NOT active THEN 1 ELSE 0 END) AS BIGINT) AS inactive_staff FROM l_staffs GROUP BY store_id"),
+    "decimal_arithmetic": with_loaded("SELECT order_id, item_id, CAST(quantity AS DECIMAL(10,0)) * list_price * (1 - discount) AS net FROM l_order_items"),
+    "string_concat": with_loaded("SELECT customer_id, first_name || ' ' || last_name AS customer_name FROM l_customers"),
+    "sort_desc": with_loaded("SELECT product_id, list_price FROM l_products ORDER BY list_price DESC NULLS FIRST, product_id"),
+    "sort_asc_multi": with_loaded("SELECT store_id, state, city FROM l_stores ORDER BY state NULLS LAST, city NULLS LAST, store_id"),
+    "limit_rows": with_loaded("SELECT * FROM l_products ORDER BY product_id LIMIT 10"),
+}
+
+
 def oracle_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     out = {
@@ -775,6 +797,7 @@ def oracle_sql() -> dict[str, str]:
         "order_line_corrections": ORDER_LINE_CORRECTIONS_SQL,
         "price_changes_by_product": PRICE_CHANGES_BY_PRODUCT_SQL,
     }
+    out.update(RELATIONAL_SQL)
     for s in LOAD_ORDER:
         job = {"orders": "load_shop_orders", "order_items": "load_order_lines"}.get(s.name, f"load_{s.name}")
         out[job] = _load_sql(s.name)
