@@ -10,11 +10,13 @@ rejection codes:
 * `fk:<column>`     a non-NULL reference with no accepted parent row,
 * `duplicate_key`   a valid row whose key an earlier valid row already holds.
 
-The primary-key rule runs last, over rows with no other code, so a rejected row never
-claims a key. The winner of each key is found with a grouped `min` of the stored position
-(a hash aggregate with map-side combine, so a key held by a third of all rows still
-reduces before the shuffle) and joined back to tell the losers; adaptive skew-join
-splitting keeps a hot key from landing in one task.
+Foreign keys are checked with left joins against the accepted parent keys; rows whose
+reference is NULL pass, and their join keys are spread so that they do not all meet in one
+shuffle partition. The primary-key rule runs last, over rows with no other code, so a
+rejected row never claims a key. The winner of each key is found with a grouped `min` of
+the stored position (a hash aggregate with map-side combine, so a key held by a third of
+all rows still reduces before the shuffle) and joined back to tell the losers; adaptive
+skew-join splitting keeps a hot key from landing in one task.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ CODES = "codes"
 WINNER = "winner_row_number"
 DUPLICATE = "duplicate_key"
 TYPED_PREFIX = "t__"
+# Number of join keys rows without a reference are spread over in foreign-key joins.
+NULL_SPREAD = 1024
 
 
 def typed_name(col: str) -> str:
@@ -126,12 +130,20 @@ def check_rows(
     fk_codes: list[Column] = []
     for fk in spec.foreign_keys if parents is not None else ():
         marker = f"_has_{fk.column}"
+        ref = F.col(typed_name(fk.column))
+        # Rows without a reference would all hash to one shuffle partition; their join key
+        # is spread over NULL_SPREAD values flagged so that they never match a parent.
+        child_key = F.struct(
+            ref.isNull().alias("missing"),
+            F.coalesce(ref, F.pmod(F.hash(F.col(ROW)), F.lit(NULL_SPREAD)).cast("bigint")).alias("k"),
+        )
         parent_keys = parents[fk.parent].select(
-            F.col(fk.parent_column).alias(f"_pk_{fk.column}"), F.lit(True).alias(marker)
+            F.struct(F.lit(False).alias("missing"), F.col(fk.parent_column).cast("bigint").alias("k")).alias(
+                f"_pk_{fk.column}"
+            ),
+            F.lit(True).alias(marker),
         )
-        df = df.join(
-            parent_keys, F.col(typed_name(fk.column)) == F.col(f"_pk_{fk.column}"), "left"
-        ).drop(f"_pk_{fk.column}")
+        df = df.join(parent_keys, child_key == F.col(f"_pk_{fk.column}"), "left").drop(f"_pk_{fk.column}")
         fk_codes.append(
             F.when(
                 F.col(typed_name(fk.column)).isNotNull() & F.col(marker).isNull(),
