@@ -2,29 +2,37 @@
 
 Jobs that write tables, quarantine rows, exported files or checkpoints place them under the
 cluster's shared checkpoint folder (`spark.checkpoint.dir`, or the folder set with
-`SparkContext.setCheckpointDir`), never in a machine-local temporary folder. Each call to
+`SparkContext.setCheckpointDir`), never in a machine-local temporary folder of a cluster. Each call to
 `scratch_path` names a fresh sub-folder, so concurrent runs never touch each other's files.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Taken from the session (`SparkContext.getCheckpointDir`, else `spark.checkpoint.dir`).
+    When neither is set and Spark runs in local mode, where the driver's disk is all the
+    storage there is, a fresh folder is made and set; on a cluster the job refuses to guess.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir() or d
-    if not d:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        if not d and sc.master.startswith("local"):
+            d = tempfile.mkdtemp(prefix="velomart-checkpoints-")
+        if not d:
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir() or d
     return d
 
 
