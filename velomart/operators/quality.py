@@ -30,6 +30,9 @@ from velomart.functions import cleaning as C
 from velomart.schema import (
     DATE_TEXT,
     DISCOUNT,
+    ID,
+    INT,
+    TIMESTAMP,
     DISCOUNT_TYPE,
     FLAG,
     INTEGER_TEXT,
@@ -53,8 +56,12 @@ def typed_name(col: str) -> str:
     return TYPED_PREFIX + col
 
 
-def typed_value(spec: TableSpec, name: str) -> Column:
-    """The typed value of one column, computed from its raw text or number."""
+def typed_value(spec: TableSpec, name: str, raw_type: str | None = None) -> Column:
+    """The typed value of one column, computed from its raw text or number.
+
+    Numbers sent as text (CSV extracts) are read like the integer rule: truncated
+    decimal text, NULL when unreadable or out of range.
+    """
     c = spec.col(name)
     raw = F.col(name)
     if c.kind == TEXT:
@@ -69,6 +76,12 @@ def typed_value(spec: TableSpec, name: str) -> Column:
         v = C.to_decimal(raw, DISCOUNT_TYPE)
     elif c.kind == DATE_TEXT:
         v = C.to_date(raw)
+    elif raw_type == "string" and c.kind in (ID, INT):
+        v = C.to_integer(raw)
+        if c.kind == INT:
+            v = F.when(v.between(-(2**31), 2**31 - 1), v)
+    elif raw_type == "string" and c.kind == TIMESTAMP:
+        v = F.try_to_timestamp(F.trim(C.null_if_token(raw)))
     else:
         v = raw
     return v.cast(SPARK_TYPE[c.kind])
@@ -87,7 +100,10 @@ def _local_codes(spec: TableSpec, raw_types: Mapping[str, str]) -> list[Column]:
         codes.append(F.when(_is_missing(spec, name, raw_types), F.lit(f"null:{name}")))
     for c in spec.columns:
         raw = F.col(c.name)
-        if c.kind == FLAG:
+        text_number = raw_types.get(c.name) == "string" and c.kind in (ID, INT)
+        if text_number:
+            ok = C.is_null_or_token(raw) | typed_value(spec, c.name, "string").isNotNull()
+        elif c.kind == FLAG:
             ok = C.boolean_ok(raw)
         elif c.kind == INTEGER_TEXT:
             ok = C.integer_ok(raw)
@@ -95,7 +111,7 @@ def _local_codes(spec: TableSpec, raw_types: Mapping[str, str]) -> list[Column]:
             ok = C.decimal_ok(raw, PRICE_TYPE)
         elif c.kind == DISCOUNT:
             ok = C.decimal_ok(raw, DISCOUNT_TYPE)
-        else:
+        elif not text_number:
             ok = None
         if ok is not None:
             codes.append(F.when(~ok, F.lit(f"type:{c.name}")))
@@ -104,6 +120,31 @@ def _local_codes(spec: TableSpec, raw_types: Mapping[str, str]) -> list[Column]:
     return codes
 
 
+class UnknownColumnError(ValueError):
+    """An extract holds a column its table does not have."""
+
+
+def align_columns(spec: TableSpec, raw: DataFrame) -> DataFrame:
+    """Raw columns bound by name: absent columns become NULL, an absent serial key is numbered.
+
+    A key column of id kind that the extract lacks takes the row's stored position, as a
+    serial key numbers rows 1 to n in file order. A column the table lacks is an error.
+    """
+    have = set(raw.columns)
+    unknown = [c for c in raw.columns if c not in spec.column_names and c != ROW]
+    if unknown:
+        raise UnknownColumnError(f"{spec.source} has columns {spec.name} lacks: {unknown}")
+    cols = []
+    for c in spec.columns:
+        if c.name in have:
+            cols.append(F.col(c.name))
+        elif c.name in spec.key and c.kind == ID:
+            cols.append(F.col(ROW).cast("bigint").alias(c.name))
+        else:
+            cols.append(F.lit(None).cast("string").alias(c.name))
+    return raw.select(F.col(ROW), *cols)
+
+
 def check_rows(
     spec: TableSpec,
     raw: DataFrame,
@@ -117,14 +158,12 @@ def check_rows(
     `row_number`, the raw columns unchanged, `t__<column>` typed values, and `codes`
     (array<string>, possibly empty).
     """
+    raw = align_columns(spec, raw)
     raw_types = dict(raw.dtypes)
-    missing = [c for c in spec.column_names if c not in raw_types]
-    if missing:
-        raise ValueError(f"{spec.source} lacks columns {missing}")
     df = raw.select(
         F.col(ROW),
         *[F.col(c) for c in spec.column_names],
-        *[typed_value(spec, c).alias(typed_name(c)) for c in spec.column_names],
+        *[typed_value(spec, c, raw_types[c]).alias(typed_name(c)) for c in spec.column_names],
         F.array(*_local_codes(spec, raw_types)).alias("_local"),
     )
     fk_codes: list[Column] = []

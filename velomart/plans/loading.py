@@ -172,7 +172,14 @@ def load_table(
         return LoadResult(s.name, "skipped", 0, 0)
     written = Warehouse(spark, target)
     parents = {fk.parent: written.table(fk.parent) for fk in s.foreign_keys}
-    checked = Q.check_rows(s, raw.table(s.source), parents)
+    try:
+        checked = Q.check_rows(s, raw.table(s.source), parents)
+    except Q.UnknownColumnError:
+        # An extract with a column the table lacks fails as a whole; later tables still load.
+        empty_typed(spark, s).write.mode("overwrite").parquet(table_path(target, s.name))
+        _empty_quarantine(spark, s).write.mode("overwrite").parquet(quarantine_path(target, s.name))
+        _empty_coded(spark, s).write.mode("overwrite").parquet(checked_path(target, s.name))
+        return LoadResult(s.name, "failed", 0, raw.table(s.source).count())
     if s.foreign_keys:
         # The key rule reads the checked rows twice; writing them once keeps the
         # foreign-key joins from running twice and cuts the lineage.
@@ -234,7 +241,8 @@ def refresh(
     """Rebuild the typed tables under `target` from the extracts in `raw_dir`, parents first.
 
     `upto` stops after the named table (its parents are loaded first). Returns one row per
-    table loaded: table_name, status ('loaded', 'skipped' or 'aborted'), loaded, rejected.
+    table loaded: table_name, status ('loaded', 'skipped' for a missing extract, 'aborted'
+    in abort mode, 'failed' for an extract with an unknown column), loaded, rejected.
     """
     if mode not in (QUARANTINE, ABORT):
         raise ValueError(f"unknown mode {mode!r}")

@@ -38,6 +38,10 @@ def raw_path(raw_dir: str, name: str) -> str:
     return os.path.join(raw_dir, f"{name}.parquet")
 
 
+def csv_path(raw_dir: str, name: str) -> str:
+    return os.path.join(raw_dir, f"{name}.csv")
+
+
 def with_position(df: DataFrame) -> DataFrame:
     """Add `row_number`, the 1-based stored position, to a Parquet-backed DataFrame.
 
@@ -74,10 +78,45 @@ def read_positioned(spark: SparkSession, path: str) -> DataFrame:
     return with_position(spark.read.parquet(path))
 
 
+def read_positioned_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A header CSV extract, all columns as text, with `row_number` in file order.
+
+    CSV has no row index, so each row's place is taken from its file, the start of the
+    file block it was read from, and its order within that block (rows of one block are
+    read in sequence, so their generated ids are consecutive). Offsets per block come from
+    a small per-block count, one row per block; no global sort is needed.
+    """
+    from velomart.sources.csv import read_csv
+
+    df = read_csv(spark, path)
+    cols = df.columns
+    meta = df.select(
+        *cols,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    blocks = meta.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    offsets = blocks.select(
+        "_file",
+        "_block",
+        "_first",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    return meta.join(F.broadcast(offsets), ["_file", "_block"]).select(
+        *cols, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias(ROW)
+    )
+
+
 class RawTables:
     """The raw extracts under one folder, each read with its stored position.
 
-    A table whose file is missing is reported by `exists` and reads as None.
+    Each extract is `<name>.parquet` (a file or folder) or else a header CSV, `<name>.csv`
+    or `<typed table name>.csv` (`orders.csv`, `order_items.csv`), read by header name with
+    every column as text. A missing extract is reported by `exists`.
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str, names=RAW_TABLES):
@@ -85,20 +124,46 @@ class RawTables:
         self.raw_dir = raw_dir
         self.names = tuple(names)
         self._cache: dict[str, DataFrame] = {}
-        self._exists: dict[str, bool] = {}
+        self._exists: dict[str, str | None] = {}
+        self._csv: dict[str, str] = {}
 
-    def exists(self, name: str) -> bool:
+    def format(self, name: str) -> str | None:
+        """'parquet' or 'csv' for the extract `<name>.parquet` or `<name>.csv`; None if neither."""
         if name not in self._exists:
-            self._exists[name] = path_exists(self.spark, raw_path(self.raw_dir, name))
+            if path_exists(self.spark, raw_path(self.raw_dir, name)):
+                self._exists[name] = "parquet"
+            else:
+                self._exists[name] = None
+                for candidate in self._csv_names(name):
+                    if path_exists(self.spark, csv_path(self.raw_dir, candidate)):
+                        self._exists[name] = "csv"
+                        self._csv[name] = csv_path(self.raw_dir, candidate)
+                        break
         return self._exists[name]
 
+    @staticmethod
+    def _csv_names(name: str) -> list[str]:
+        """CSV file names for an extract: its own name, then its typed table's name."""
+        from velomart.schema import SPECS_BY_SOURCE
+
+        typed = SPECS_BY_SOURCE[name].name if name in SPECS_BY_SOURCE else name
+        return [name] if typed == name else [name, typed]
+
+    def exists(self, name: str) -> bool:
+        return self.format(name) is not None
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_positioned(self.spark, raw_path(self.raw_dir, name))
+            if self.format(name) == "csv":
+                self._cache[name] = read_positioned_csv(self.spark, self._csv[name])
+            else:
+                self._cache[name] = read_positioned(self.spark, raw_path(self.raw_dir, name))
         return self._cache[name]
 
     def plain(self, name: str) -> DataFrame:
         """The raw extract without a position column."""
+        if self.format(name) == "csv":
+            return self.table(name).drop(ROW)
         return self.spark.read.parquet(raw_path(self.raw_dir, name))
 
     __getitem__ = table
