@@ -176,20 +176,29 @@ BATCH_SCHEMA = "number int, name string, status string, row_count bigint"
 def report_batch(spark, t, target: str, which: list[int] | None = None) -> DataFrame:
     """Run the fixed reports, write each result under `target`, and report what happened.
 
-    A failing report is marked 'failed' with a NULL row count and the rest still run.
-    Each row count is observed while the result is written, so no report runs twice.
+    The reports are independent, so they run as concurrent Spark jobs. A failing report is
+    marked 'failed' with a NULL row count and the rest still run. Each row count is
+    observed while the result is written, so no report runs twice.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import Observation
 
-    out = []
-    for number, (name, report) in enumerate(REPORTS, start=1):
-        if which is not None and number not in which:
-            continue
+    def run(item):
+        number, (name, report) = item
         try:
             obs = Observation(f"report_{number}")
             df = report(t).observe(obs, F.count(F.lit(1)).alias("rows"))
             df.write.mode("overwrite").parquet(f"{target}/{name}")
-            out.append((number, name, "ok", int(obs.get["rows"])))
+            return (number, name, "ok", int(obs.get["rows"]))
         except Exception:
-            out.append((number, name, "failed", None))
+            return (number, name, "failed", None)
+
+    todo = [
+        (number, entry)
+        for number, entry in enumerate(REPORTS, start=1)
+        if which is None or number in which
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(run, todo))
     return spark.createDataFrame(out, BATCH_SCHEMA)
