@@ -120,7 +120,6 @@ class Warehouse:
         return self.spark.read.parquet(quarantine_path(self.target, spec(name).name))
 
 
-WrittenTables = Warehouse
 
 
 def table_path(target: str, name: str) -> str:

@@ -1,7 +1,7 @@
 """The ten fixed retail reports, and a batch job that runs and writes them all.
 
 Every report takes the typed tables (anything indexable by table name: `LoadedTables` for
-lazily derived tables or `WrittenTables` for a refreshed warehouse) and returns a lazy
+lazily derived tables or `Warehouse` for a refreshed warehouse) and returns a lazy
 DataFrame. Joins are inner, so an entity with no matching rows is absent rather than zero.
 Descending sorts put NULL first and ascending sorts put it last; ties are broken on the
 remaining output columns, and text compares as binary, so every report has one fixed order.

@@ -111,6 +111,19 @@ def read_positioned_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """`df` spread over the cluster's cores when its scan gives fewer partitions than that.
+
+    A small extract stored as one row group is read by a single task; parsing and checking
+    it then uses one core. Large extracts split into many partitions and are left as read,
+    so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class RawTables:
     """The raw extracts under one folder, each read with its stored position.
 
@@ -155,9 +168,10 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             if self.format(name) == "csv":
-                self._cache[name] = read_positioned_csv(self.spark, self._csv[name])
+                df = read_positioned_csv(self.spark, self._csv[name])
             else:
-                self._cache[name] = read_positioned(self.spark, raw_path(self.raw_dir, name))
+                df = read_positioned(self.spark, raw_path(self.raw_dir, name))
+            self._cache[name] = spread(df)
         return self._cache[name]
 
     def plain(self, name: str) -> DataFrame:
