@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same extracts."""
+"""Compare a Spark result with expected-result SQL run by DuckDB over the same extracts."""
 
 from __future__ import annotations
 
@@ -51,6 +51,6 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
 
 def assert_same_rows(spark_rows: list[tuple], sql_rows: list[tuple]) -> None:
     a, b = sorted(spark_rows), sorted(sql_rows)
-    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the reference"
+    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the expected SQL"
     bad = [(x, y) for x, y in zip(a, b) if x != y]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

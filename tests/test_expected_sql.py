@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows the SQL states."""
+"""Every job that has expected-result SQL returns exactly the rows the SQL states."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
 from velomart import jobs
-from velomart.plans.reference_sql import oracle_sql
+from velomart.plans.expected_sql import oracle_sql
 
 CASES = sorted(oracle_sql().items())
 
@@ -26,6 +26,6 @@ def con_by_scale():
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, con_by_scale, scale, name, sql):
+def test_job_matches_expected_sql(spark, con_by_scale, scale, name, sql):
     df = getattr(jobs, name)(spark, data_dir(scale))
     assert_same_rows(rows_of_spark(df), rows_of_sql(con_by_scale(scale), sql))

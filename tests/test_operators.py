@@ -1,4 +1,4 @@
-"""Operators without reference SQL, checked by brute force, round trips and tolerances."""
+"""Operators without expected-result SQL, checked by brute force, round trips and tolerances."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what each job returns, for testing.
+"""Expected-result SQL (DuckDB dialect) that states what each job returns, for testing.
 
 The SQL runs over the raw extracts registered as views under their own names (`brands`,
 `shop_orders`, `order_lines`, ...). `LOADED_TABLES_SQL` restates the load rules as common
@@ -6,7 +6,7 @@ table expressions, written independently of the Spark code: `l_<table>` holds th
 typed rows and `c_<table>` every raw row with its reasons. Stored position is the row's
 place in its view, `row_number() OVER ()`.
 
-Each constant below is the reference for the job of the same name. Jobs whose result is an
+Each constant below states the result of the job of the same name. Jobs whose result is an
 estimate, a forecast or a side effect have no entry here; their tests check them otherwise.
 """
 
@@ -731,7 +731,7 @@ RELATIONAL_SQL = {
 
 
 def oracle_sql() -> dict[str, str]:
-    """Reference SQL per job name."""
+    """Expected-result SQL per job name."""
     out = {
         "clean_nulls": CLEAN_NULLS_SQL,
         "clean_boolean": CLEAN_BOOLEAN_SQL,
