@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Text that the CSV readers of the original loader treat as a missing value: the empty
-# string plus the default missing-value markers of pandas. Matching is exact and
-# case-sensitive, without trimming.
+# Text read as a missing value: the empty string plus the default missing-value markers of
+# the pandas CSV reader. Matching is exact and case-sensitive, without trimming.
 NULL_TOKENS = (
     "",
     "NULL",
