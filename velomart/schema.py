@@ -2,7 +2,7 @@
 
 Each typed table has a spec: its columns with their kind and maximum text length, the
 columns that must not be NULL, its primary key, its foreign keys and the raw extract it is
-loaded from. The load rules, the data-quality checks and the oracle SQL all read these
+loaded from. The load rules, the data-quality checks and the expected-result SQL all read these
 specs, so a table's constraints are stated once.
 """
 
