@@ -455,3 +455,11 @@ def sort_asc_multi(spark, raw_dir):
 
 def limit_rows(spark, raw_dir):
     return relational.limit_rows(tables(spark, raw_dir))
+
+
+def stale_stock_by_store(spark, raw_dir):
+    return inventory.stale_stock_by_store(tables(spark, raw_dir))
+
+
+def staff_inactivity_by_store(spark, raw_dir):
+    return staff.staff_inactivity_by_store(tables(spark, raw_dir))

@@ -729,6 +729,20 @@ RELATIONAL_SQL = {
     "limit_rows": with_loaded("SELECT * FROM l_products ORDER BY product_id LIMIT 10"),
 }
 
+STALE_STOCK_BY_STORE_SQL = with_lines(
+    "SELECT s.store_id, s.product_id, p.product_name, s.quantity, "
+    "CAST(CAST(s.quantity AS DECIMAL(10,0)) * p.list_price AS DECIMAL(38,2)) AS stock_value "
+    "FROM l_stocks s JOIN l_products p ON s.product_id = p.product_id WHERE s.quantity > 0 "
+    "AND NOT EXISTS (SELECT 1 FROM jl WHERE jl.product_id = s.product_id AND jl.quantity > 0 "
+    "AND jl.order_date > (SELECT max(order_date) FROM jl) - 180 AND jl.order_date <= (SELECT max(order_date) FROM jl))"
+)
+
+STAFF_INACTIVITY_BY_STORE_SQL = with_loaded(
+    "SELECT store_id, count(*) AS staff, count(active) AS known, count(*) FILTER (WHERE NOT active) AS inactive, "
+    "CASE WHEN count(active) > 0 THEN CAST(count(*) FILTER (WHERE NOT active) AS DOUBLE) / count(active) END "
+    "AS inactive_share FROM l_staffs WHERE store_id IS NOT NULL GROUP BY store_id"
+)
+
 
 def oracle_sql() -> dict[str, str]:
     """Expected-result SQL per job name."""
@@ -796,6 +810,8 @@ def oracle_sql() -> dict[str, str]:
         "report_batch": REPORT_BATCH_SQL,
         "order_line_corrections": ORDER_LINE_CORRECTIONS_SQL,
         "price_changes_by_product": PRICE_CHANGES_BY_PRODUCT_SQL,
+        "stale_stock_by_store": STALE_STOCK_BY_STORE_SQL,
+        "staff_inactivity_by_store": STAFF_INACTIVITY_BY_STORE_SQL,
     }
     out.update(RELATIONAL_SQL)
     for s in LOAD_ORDER:

@@ -92,8 +92,8 @@ def demand_forecast_by_product(t, history_months: int = 3) -> DataFrame:
     """Next month's expected units per store and product, to plan stock.
 
     For each store and product with sales, monthly units are taken over the last
-    `history_months` complete calendar months up to the latest order month (months without
-    sales count as 0). The forecast is their mean plus half the month-over-month trend
+    `history_months` calendar months up to and including the latest order month (months
+    without sales count as 0). The forecast is their mean plus half the month-over-month trend
     (last month minus the first month of the span, divided by the span), floored at 0.
     `reorder_units` is what must be added to the accepted stock on hand to cover it.
     """
@@ -129,3 +129,33 @@ def demand_forecast_by_product(t, history_months: int = 3) -> DataFrame:
             .alias("reorder_units"),
         )
     )
+
+
+def stale_stock_by_store(t, days: int = 180) -> DataFrame:
+    """Positive stock rows of products that sold in no store in the last `days` days.
+
+    The window ends on the latest order date among joined lines, as for demand cover.
+    Such stock ties up capital and is a candidate for clearance.
+    """
+    lines = joined_lines(t)
+    latest = lines.select(F.max("order_date")).scalar()
+    sold = lines.where(
+        F.col("order_date").isNotNull()
+        & (F.col("order_date") > F.date_sub(latest, days))
+        & (F.col("order_date") <= latest)
+        & (F.col("quantity") > 0)
+    ).select("product_id")
+    products = t["products"].select("product_id", "product_name", "list_price")
+    return (
+        t["stocks"]
+        .where(F.col("quantity") > 0)
+        .join(sold, "product_id", "left_anti")
+        .join(products, "product_id")
+        .select(
+            "store_id",
+            "product_id",
+            "product_name",
+            "quantity",
+            (F.col("quantity").cast("decimal(10,0)") * F.col("list_price")).cast("decimal(38,2)").alias("stock_value"),
+        )
+    )

@@ -43,3 +43,16 @@ def team_sales_rollup(t) -> DataFrame:
             F.coalesce(sum_net("net"), F.lit(0).cast(NET_TYPE)).alias("team_net_sales"),
         )
     )
+
+
+def staff_inactivity_by_store(t) -> DataFrame:
+    """Share of each store's staff whose activity flag is false, among those with a known flag."""
+    staffs = t["staffs"].where(F.col("store_id").isNotNull())
+    return staffs.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("staff"),
+        F.count("active").alias("known"),
+        F.count_if(~F.col("active")).alias("inactive"),
+        F.try_divide(F.count_if(~F.col("active")).cast("double"), F.count("active").cast("double")).alias(
+            "inactive_share"
+        ),
+    )
