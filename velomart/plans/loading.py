@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from velomart.operators import quality as Q
 from velomart.schema import LOAD_ORDER, SPARK_TYPE, TableSpec, spec
-from velomart.session import scratch_path
+from velomart.session import path_exists, scratch_path
 from velomart.sources.raw import ROW, RawTables, raw_path
 
 QUARANTINE = "quarantine"
@@ -288,11 +288,14 @@ def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     """The refreshed warehouse for `raw_dir`, refreshing it once per session and extract state.
 
     Reports and checks read typed tables the way a data team runs them: refresh once, then
-    query the written tables. A refresh happens again when an extract file changes.
+    query the written tables. A refresh happens again when an extract file changes or the
+    written tables are gone.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir), _stamp(raw_dir))
     with _MEMO_LOCK:
         target = _MEMO.get(key)
+        if target is not None and not path_exists(spark, table_path(target, LOAD_ORDER[-1].name)):
+            target = None
         if target is None:
             target = scratch_path(spark, "warehouse")
             refresh(spark, raw_dir, target, QUARANTINE)
