@@ -214,3 +214,16 @@ def test_report_plans_stay_in_the_jvm_and_avoid_cartesian_products(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_row_checks_stay_in_the_jvm(spark):
+    from velomart.operators import quality as Q
+    from velomart.schema import spec
+    from velomart.sources.raw import RawTables
+
+    t = warehouse(spark, data_dir("sf0.01"))
+    s = spec("order_items")
+    checked = Q.check_rows(s, RawTables(spark, data_dir("sf0.01")).table(s.source), {"orders": t["orders"], "products": t["products"]})
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
