@@ -11,8 +11,6 @@ pairs one basket can produce by a constant, independent of the data volume.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +52,3 @@ def frequent_pairs(
         .agg(F.count(F.lit(1)).alias("baskets"))
         .where(F.col("baskets") >= threshold)
     )
-
-
-def pair_threshold(n_baskets: int, min_share: float, min_count: int = 2) -> int:
-    return max(min_count, math.ceil(min_share * n_baskets))

@@ -239,12 +239,6 @@ def accepted_with_position(spec: TableSpec, checked: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rows(spec: TableSpec, checked: DataFrame) -> DataFrame:
-    """Valid rows that lose their key to an earlier valid row: `row_number`, `winner_row_number`."""
-    w = with_winner(spec, checked)
-    return w.where(F.col(ROW) != F.col(WINNER))
-
-
 def all_codes(spec: TableSpec, checked: DataFrame) -> DataFrame:
     """Every raw row with its complete, sorted list of distinct codes (`reasons`).
 

@@ -1,4 +1,4 @@
-"""Report export to CSV, ad-hoc SQL over the typed tables, and appends by column name."""
+"""Report export to CSV, and ad-hoc SQL over the typed tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from velomart.plans.reports import stock_by_store_product
 from velomart.schema import LOAD_ORDER
 from velomart.sources.csv import read_csv, write_csv
-from velomart.sources.tables import append_by_name
 
 # An example of the ad-hoc SQL users run: typed tables are named in braces and bound as
 # DataFrames, so no global view is created. Orders and net sales per store and status.
@@ -46,9 +45,3 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
 def export_stock_report(spark: SparkSession, t, path: str) -> DataFrame:
     export_report_csv(stock_by_store_product(t), path)
     return read_report_csv(spark, path)
-
-
-def append_orders_batch(spark: SparkSession, table: DataFrame, batch: DataFrame, path: str) -> DataFrame:
-    """Store `table` at `path`, then append `batch` to it by column name."""
-    table.write.mode("overwrite").parquet(path)
-    return append_by_name(spark, batch, path)

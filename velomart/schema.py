@@ -60,10 +60,6 @@ SPARK_TYPE = {
     TIMESTAMP: "timestamp_ntz",
 }
 
-# Kinds whose raw text can fail to parse, giving a `type:<column>` rejection.
-CHECKED_KINDS = (FLAG, INTEGER_TEXT, PRICE, DISCOUNT)
-
-
 @dataclass(frozen=True)
 class Col:
     name: str

@@ -61,11 +61,6 @@ def number_rows(positioned: DataFrame, id_col: str, start: int | F.Column = 1) -
     )
 
 
-def next_id(table: DataFrame, id_col: str) -> F.Column:
-    """The id after the largest stored one (1 for an empty table), as a lazy scalar."""
-    return table.select(F.coalesce(F.max(id_col), F.lit(0)) + 1).scalar()
-
-
 def append_with_serial_ids(
     spark: SparkSession, positioned_batch: DataFrame, table_path: str, id_col: str
 ) -> DataFrame:
