@@ -43,3 +43,23 @@ def test_refresh_from_csv_extracts(spark):
     assert lines == [(1, 1, 2), (2, 2, 1)]
     customers = wh["customers"].collect()
     assert customers[0]["zip_code"] == "01234" and customers[0]["street"] == "1 Main St "
+
+
+def test_csv_positions_follow_line_order_across_blocks(spark):
+    from velomart.sources.raw import read_positioned_csv
+
+    d = tempfile.mkdtemp(prefix="velomart-csv-blocks-")
+    for name, start in (("a.csv", 0), ("b.csv", 5000)):
+        with open(f"{d}/{name}", "w") as f:
+            f.write("id,text\n")
+            for i in range(start, start + 5000):
+                f.write(f"{i},row {i} with some padding text\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = read_positioned_csv(spark, d)
+        assert df.rdd.getNumPartitions() > 4
+        rows = [(r["row_number"], int(r["id"])) for r in df.select("row_number", "id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(rows) == [(i + 1, i) for i in range(10000)]

@@ -227,3 +227,18 @@ def test_row_checks_stay_in_the_jvm(spark):
     plan = checked._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_parquet_positions_follow_file_order_across_splits(spark):
+    path = tempfile.mkdtemp(prefix="velomart-rowgroups-") + "/t"
+    df = spark.range(0, 30000, 1, 3).selectExpr("id", "concat('padding text ', id) AS text")
+    df.write.option("parquet.block.size", 16 * 1024).parquet(path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        positioned = read_positioned(spark, path)
+        assert positioned.rdd.getNumPartitions() > 3
+        rows = [(r["row_number"], r["id"]) for r in positioned.select("row_number", "id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(rows) == [(i + 1, i) for i in range(30000)]
