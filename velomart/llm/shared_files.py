@@ -38,13 +38,6 @@ def open_file(uri: str):
     return store.open_input_file(path)
 
 
-def remove_file(uri: str) -> None:
-    """Remove a file that the same job made before; already gone is fine, as after a retry."""
-    store, path = _located(uri)
-    if store.get_file_info(path).type != fs.FileType.NotFound:
-        store.delete_file(path)
-
-
 def as_uri(folder: str) -> str:
     return folder if "://" in folder else "file://" + folder.removeprefix("file:")
 
