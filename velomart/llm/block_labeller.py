@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 
 from velomart.llm.html_blocks import Block, blocks
 from velomart.llm.nn import Adam, sigmoid, started
-from velomart.llm.words import Pieces, codes_of, plain_words
+from velomart.llm.words import codes_of, pieces_by, plain_words
 
 PATHS, WORDS, HIDDEN = 512, 64, 16
 PAGES_AT_ONCE = 64
@@ -35,11 +35,6 @@ AROUND = (
 INSIDE = ("", "", "p", "p", "ul><li", "div", "h3", "span")
 
 
-@lru_cache(maxsize=1)
-def _pieces() -> Pieces:
-    return Pieces(plain_words)
-
-
 def _element(path: str, text: str) -> str:
     tags = path.split("><") if path else []
     return "".join(f"<{t}>" for t in tags) + text + "".join(f"</{t.split()[0]}>" for t in reversed(tags))
@@ -81,7 +76,7 @@ def features(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     for path, i in known.items():
         for part in path.split():
             paths[i, xxh3_64_intdigest(part) % PATHS] = 1
-    codes, starts = codes_of(pa.array([b.text for b in every], pa.large_string()), _pieces())
+    codes, starts = codes_of(pa.array([b.text for b in every], pa.large_string()), pieces_by(plain_words))
     sizes = np.diff(starts)
     block = np.repeat(np.arange(len(every)), sizes)
     words = np.bincount(block * WORDS + (codes % np.uint64(WORDS)).astype(np.int64), minlength=len(every) * WORDS).reshape(-1, WORDS)

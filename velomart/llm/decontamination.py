@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from velomart.llm.words import WINDOW, WORD, Pieces, codes_of, windows_of
+from velomart.llm.words import WINDOW, WORD, codes_of, lots, pieces_by, windows_of
 
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.8
@@ -50,11 +49,6 @@ def _coded(piece: str) -> list[int]:
     return out
 
 
-@lru_cache(maxsize=1)
-def _pieces() -> Pieces:
-    return Pieces(_coded)
-
-
 def templates(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Template words, and whether each is a placeholder. A capital that opens a sentence is no name."""
     opens = np.concatenate([[True], (codes[:-1] & np.uint64(ENDS)) > 0]) if len(codes) else np.zeros(0, bool)
@@ -76,7 +70,7 @@ class Items:
     """The windows of a block of test items, sorted by hash."""
 
     def __init__(self, rows: list[tuple[int, str]]) -> None:
-        codes, starts = codes_of(pa.array([t for _, t in rows], pa.string()), _pieces())
+        codes, starts = codes_of(pa.array([t for _, t in rows], pa.string()), pieces_by(_coded))
         words, slots = templates(codes, starts)
         self.ids, self.values, self.slots, self.starts = [i for i, _ in rows], codes & ~FLAGS, slots, starts
         hashes, tells = _windows(words, slots)
@@ -146,8 +140,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 def _search(sent):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = Items(sent.value)
-        for batch in batches:
-            codes, starts = codes_of(batch.column("text"), _pieces())
+        for batch in lots(batches, "text"):
+            codes, starts = codes_of(batch.column("text"), pieces_by(_coded))
             words, _ = templates(codes, starts)
             at, window = items.find(words)
             doc = np.searchsorted(starts, at, "right") - 1

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.llm.license_rules import Rule, build_rules, phrase
+from velomart.llm.words import lots
 
 #: Phrases that are always counted, wherever they stand, and their labels.
 BASE_PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
@@ -81,8 +82,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())]))]
         names = [c.split()[0] for c in SCHEMA.split(", ")]
-        for batch in batches:
-            columns = zip(*[scan(t or "") for t in batch.column("text").to_pylist()]) if len(batch) else [()] * 8
+        for batch in lots(batches, "text"):
+            columns = zip(*[scan(t or "") for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, SCHEMA)

@@ -10,7 +10,6 @@ sketch are compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from velomart.llm.alignment import similarity
 from velomart.llm.components import components
-from velomart.llm.words import WINDOW, Pieces, codes_of, mix, plain_words, windows_of
+from velomart.llm.words import WINDOW, codes_of, lots, mix, pieces_by, plain_words, windows_of
 from velomart.session import scratch_path
 
 #: Sketches of a text. Two texts with four fifths of their windows in common agree in a given
@@ -34,11 +33,6 @@ PLACE_BITS = 26
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype="<u8") * np.uint64(0x9E3779B97F4A7C15))
 
 
-@lru_cache(maxsize=1)
-def _pieces() -> Pieces:
-    return Pieces(plain_words)
-
-
 def _labelled(windows: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Windows hashed together with how often the same one occurred before in the same text."""
     key = mix(windows + mix(text.astype("<u8")))
@@ -79,21 +73,19 @@ def sketches(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            codes, starts = codes_of(batch.column("text"), _pieces())
-            keys = [xxh3_128_digest(codes[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:])]
-            flat = pa.array(sketches(codes, starts).reshape(-1).view("<i8"))
-            values = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, SKETCHES, dtype=np.int32), flat)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.binary()), values], ["doc_id", "words", "sketches"])
+    for batch in lots(batches, "text"):
+        codes, starts = codes_of(batch.column("text"), pieces_by(plain_words))
+        keys = [xxh3_128_digest(codes[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:])]
+        flat = pa.array(sketches(codes, starts).reshape(-1).view("<i8"))
+        values = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, SKETCHES, dtype=np.int32), flat)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.binary()), values], ["doc_id", "words", "sketches"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            (x, i), (y, j) = (codes_of(batch.column(c), _pieces()) for c in ("text_a", "text_b"))
-            same = [similarity(x[i[k] : i[k + 1]], y[j[k] : j[k + 1]], SIMILARITY) >= SIMILARITY for k in range(len(batch))]
-            yield batch.select(["a", "b"]).filter(pa.array(same))
+    for batch in lots(batches, "text_a", "text_b"):
+        (x, i), (y, j) = (codes_of(batch.column(c), pieces_by(plain_words)) for c in ("text_a", "text_b"))
+        same = [similarity(x[i[k] : i[k + 1]], y[j[k] : j[k + 1]], SIMILARITY) >= SIMILARITY for k in range(len(batch))]
+        yield batch.select(["a", "b"]).filter(pa.array(same))
 
 
 def near_copy_classes(docs: DataFrame, folder: str) -> DataFrame:

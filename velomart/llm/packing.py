@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.llm.tokens import encoder
+from velomart.llm.words import lots
 from velomart.session import scratch_path
 
 #: Windows that a task keeps open.
 OPEN_WINDOWS = 32
 #: Tasks whose left-over windows are merged together.
-MERGED_TASKS = 256
+MERGED_TASKS = 32
 #: Sequence numbers set aside for each task.
 NUMBERS = 1 << 40
 
@@ -103,7 +104,7 @@ def pack(docs: DataFrame, tokenizer: str, folder: str, size: int = 4096, end_id:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         packer, encode = Packer(size, task * NUMBERS), encoder(tokenizer).encode
-        for batch in batches:
+        for batch in lots(batches, "text"):
             ids, starts = encode(batch.column("text"), end_id)
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), starts[:-1], starts[1:]):
                 packer.add(doc, ids[a:b])

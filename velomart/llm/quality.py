@@ -8,7 +8,6 @@ of their codes is scored. So a bad stretch is noticed in a long text that is goo
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from velomart.llm.nn import Adam, sigmoid, started
-from velomart.llm.words import Pieces, codes_of
+from velomart.llm.words import codes_of, lots, pieces_by
 
 #: Blank-separated pieces in a passage.
 PASSAGE = 128
@@ -36,14 +35,9 @@ def _counted(piece: str) -> list[int]:
     return [code]
 
 
-@lru_cache(maxsize=1)
-def _pieces() -> Pieces:
-    return Pieces(_counted)
-
-
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of all passages of `texts`, and how many each text has, at least one."""
-    codes, starts = codes_of(texts, _pieces())
+    codes, starts = codes_of(texts, pieces_by(_counted))
     sizes = np.diff(starts)
     counts = -(-sizes // PASSAGE)
     text = np.repeat(np.arange(len(sizes)), sizes)
@@ -131,10 +125,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMEN
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lots(batches, "text"):
             x, counts = passages(batch.column("text"))
-            parts = [pa.py_buffer(p.tobytes()) for p in np.split(x, np.cumsum(counts)[:-1])] if len(batch) else []
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array([p.to_pybytes() for p in parts], pa.binary())], ["doc_id", "quality", "x"])
+            parts = [p.tobytes() for p in np.split(x, np.cumsum(counts)[:-1])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(parts, pa.binary())], ["doc_id", "quality", "x"])
 
     kind = texts.schema
     rows = texts.select("doc_id", "quality", "text").mapInArrow(encode, f"doc_id {kind['doc_id'].dataType.simpleString()}, quality {kind['quality'].dataType.simpleString()}, x binary").collect()
@@ -152,7 +146,7 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lots(batches, "text"):
             score = sent.value.score(batch.column("text")).astype(float)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
@@ -166,7 +160,7 @@ def keep_good(docs: DataFrame, model: Model) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lots(batches, "text"):
             yield batch.filter(pa.array(sent.value.score(batch.column("text")) >= 0.5))
 
     return docs.mapInArrow(run, docs.schema)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.llm.secret_model import trained
+from velomart.llm.words import lots
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ASSIGNED_WORDS = ("passw", "secret", "token", "api")
@@ -60,7 +61,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        for batch in batches:
+        for batch in lots(batches, "text"):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             spans = [base_spans(t) for t in texts]
             found = [(i, t, *span) for i, t in enumerate(texts) for span in [*spans[i], *((a, 3, b) for a, b in candidates(t, spans[i]))]]

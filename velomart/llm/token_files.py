@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from velomart.llm.shared_files import as_uri, new_file, one_task_each, open_file
 from velomart.llm.tokens import encoder
+from velomart.llm.words import lots
 from velomart.session import scratch_path
 
 #: Ids in a block.
@@ -187,7 +188,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             ids, starts = encode(batch.column("text"), end_id)
             return batch.column("doc_id").to_numpy(), np.diff(starts), ids
 
-        uri, n_docs, n_tokens = write_file(f"{folder}/files", map(lot, chain([first], batches)))
+        uri, n_docs, n_tokens = write_file(f"{folder}/files", map(lot, lots(chain([first], batches), "text")))
         part = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [uri], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 #: How byte-level BPE splits text into pretokens (the published pattern).
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that a Python worker remembers; further ones are encoded each time they occur.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 600_000
 #: Pieces assembled at once, which bounds the memory of a batch.
 PIECES_AT_ONCE = 400_000
 
@@ -126,7 +126,7 @@ def _with_ends(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.nda
     return np.insert(ids, starts[1:], end_id).astype("<u4", copy=False), starts + np.arange(len(starts))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """The encoder of a tokenizer file, kept for the life of a Python worker."""
     return Encoder(path)

@@ -6,7 +6,8 @@ remembered, so that a batch is put together with array operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,10 @@ from xxhash import xxh3_64_intdigest
 
 #: Runs of letters, marks and digits; characters of scripts without word blanks count singly.
 WORD = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]|[\p{L}\p{M}\p{N}]+")
-#: Pieces that a Python worker remembers for each way to code them.
-REMEMBERED_PIECES = 1_000_000
+#: Pieces that a Python worker remembers, for the way to code them that it used last.
+REMEMBERED_PIECES = 400_000
+#: Bytes of text worked on at once; only a longer text of its own takes more.
+BYTES_AT_ONCE = 4 << 20
 #: Pieces put together at once.
 PIECES_AT_ONCE = 500_000
 #: Words of a window.
@@ -37,6 +40,20 @@ class Pieces(dict):
         return codes
 
 
+@lru_cache(maxsize=1)
+def pieces_by(make: Callable[[str], list[int]]) -> Pieces:
+    """What this worker remembers of pieces coded by `make`; another way takes its place."""
+    return Pieces(make)
+
+
+def lots(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded text, so that arrays over words stay small; none is empty."""
+    for batch in batches:
+        sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+        edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // BYTES_AT_ONCE)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
 def plain_words(piece: str) -> list[int]:
     return [xxh3_64_intdigest(w) for w in WORD.findall(piece.lower())]
 
