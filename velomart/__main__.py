@@ -2,6 +2,8 @@
 
     python -m velomart --list
     python -m velomart JOB RAW_DIR [--out PATH] [--show N]
+    python -m velomart sql_adhoc RAW_DIR --sql "SELECT * FROM customers LIMIT 10"
+    python -m velomart report_batch RAW_DIR --report 3
 
 Without `--out` the result is printed (`--show` rows, 30 characters per cell); with it the
 result is written as Parquet to PATH.
@@ -34,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("raw_dir", nargs="?", help="folder holding the raw extracts")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
+    parser.add_argument("--sql", help="SQL text for sql_adhoc")
+    parser.add_argument("--report", type=int, help="number of the one report that report_batch runs")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -45,7 +49,12 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"velomart-{args.job}").getOrCreate()
-    df = getattr(jobs, args.job)(spark, args.raw_dir)
+    if args.sql and args.job == "sql_adhoc":
+        df = jobs.sql_adhoc(spark, args.raw_dir, args.sql)
+    elif args.report and args.job == "report_batch":
+        df = jobs.report_batch(spark, args.raw_dir, [args.report])
+    else:
+        df = getattr(jobs, args.job)(spark, args.raw_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

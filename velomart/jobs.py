@@ -183,9 +183,9 @@ def stock_by_store_product(spark, raw_dir):
     return reports.stock_by_store_product(tables(spark, raw_dir))
 
 
-def report_batch(spark, raw_dir):
-    """Run the ten reports over the refreshed tables and write each result."""
-    return reports.report_batch(spark, tables(spark, raw_dir), scratch_path(spark, "reports"))
+def report_batch(spark, raw_dir, which: list[int] | None = None):
+    """Run the ten reports, or those numbered in `which`, over the refreshed tables and write each result."""
+    return reports.report_batch(spark, tables(spark, raw_dir), scratch_path(spark, "reports"), which)
 
 
 # Sales ---------------------------------------------------------------------------------
@@ -356,7 +356,7 @@ def report_export_csv(spark, raw_dir):
 
 
 def sql_adhoc(spark, raw_dir, text: str = exports.EXAMPLE_SQL):
-    """Run Spark SQL text over the typed tables (`{orders}` names the orders table)."""
+    """Run SQL text as written over the typed tables."""
     return exports.run_sql(spark, tables(spark, raw_dir), text)
 
 

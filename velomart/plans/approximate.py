@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions import cleaning as C
 from velomart.operators.baskets import frequent_pairs
-from velomart.plans.sales import joined_lines
+from velomart.plans.sales import valued_lines
 from velomart.sources.raw import RAW_TABLES
 
 # Distinct-count sketch size: 2^14 registers, a relative standard error near 0.8%, so a 5%
@@ -43,7 +43,7 @@ def approx_distinct_customers_by_store(t) -> DataFrame:
 def approx_line_value_quantiles_by_category(t) -> DataFrame:
     products = t["products"].select("product_id", "category_id")
     nets = (
-        joined_lines(t)
+        valued_lines(t)
         .join(products, "product_id")
         .where(F.col("net").isNotNull() & F.col("category_id").isNotNull())
         .select("category_id", F.col("net").cast("double").alias("net"))
@@ -119,7 +119,7 @@ def column_profile(raw) -> DataFrame:
 
 
 def basket_product_pairs(t, min_share: float = 0.001) -> DataFrame:
-    baskets = joined_lines(t).select("order_id", "product_id")
+    baskets = valued_lines(t).select("order_id", "product_id")
     return frequent_pairs(baskets, "order_id", "product_id", min_share).select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("baskets").alias("orders")
     )

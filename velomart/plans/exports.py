@@ -9,21 +9,22 @@ from velomart.plans.reports import stock_by_store_product
 from velomart.schema import LOAD_ORDER
 from velomart.sources.csv import read_csv, write_csv
 
-# An example of the ad-hoc SQL users run: typed tables are named in braces and bound as
-# DataFrames, so no global view is created. Orders and net sales per store and status.
+# An example of the ad-hoc SQL users run: orders and net sales per store and status.
 EXAMPLE_SQL = """
 SELECT s.store_name, o.order_status, count(DISTINCT o.order_id) AS orders,
        sum(i.quantity * i.list_price * (1 - i.discount)) AS net_sales
-FROM {orders} o
-JOIN {stores} s ON o.store_id = s.store_id
-JOIN {order_items} i ON i.order_id = o.order_id
+FROM orders o
+JOIN stores s ON o.store_id = s.store_id
+JOIN order_items i ON i.order_id = o.order_id
 GROUP BY s.store_name, o.order_status
 """
 
 
 def run_sql(spark: SparkSession, t, text: str = EXAMPLE_SQL) -> DataFrame:
-    """Run Spark SQL over the nine typed tables; `{name}` in the text names a table."""
-    return spark.sql(text, **{s.name: t[s.name] for s in LOAD_ORDER})
+    """Run SQL text as written; the nine typed tables are temporary views under their names."""
+    for spec in LOAD_ORDER:
+        t[spec.name].createOrReplaceTempView(spec.name)
+    return spark.sql(text.strip().rstrip(";"))
 
 
 def export_report_csv(report: DataFrame, path: str) -> None:

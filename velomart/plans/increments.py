@@ -67,15 +67,19 @@ def merge_latest(
 ) -> DataFrame:
     """Merge `updates` into the table: each key keeps its greatest `version` row.
 
-    The merged table is written as a new folder next to the old one (the old one is left
-    untouched, so a failed merge changes nothing) and returned. Replaying a batch changes
+    Each merge writes a new folder next to the table, numbered from 1, and returns it; the next
+    one builds on the newest complete folder, so a failed merge changes nothing. Replaying a batch changes
     nothing, because the greatest version of a key is the same however often it is seen.
     """
     columns = updates.columns
-    base = spark.read.parquet(table_path) if path_exists(spark, table_path) else None
+    merges = 0
+    while path_exists(spark, f"{table_path.rstrip('/')}.merge-{merges + 1}/_SUCCESS"):
+        merges += 1
+    newest = f"{table_path.rstrip('/')}.merge-{merges}" if merges else table_path
+    base = spark.read.parquet(newest) if path_exists(spark, newest) else None
     rows = updates if base is None else base.select(*columns).unionByName(updates)
     merged = latest_per_key(rows, key, [version], columns)
-    out = table_path.rstrip("/") + ".merged"
+    out = f"{table_path.rstrip('/')}.merge-{merges + 1}"
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

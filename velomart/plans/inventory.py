@@ -41,7 +41,7 @@ def products_without_stock(t) -> DataFrame:
 
 
 def products_never_ordered(t) -> DataFrame:
-    ordered = t["order_items"].select("product_id").where(F.col("product_id").isNotNull())
+    ordered = t["order_items"].select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return (
         t["products"]
         .select("product_id", "product_name", "category_id")
@@ -84,7 +84,7 @@ def stock_cover_days(t, days: int = 90) -> DataFrame:
         "product_id",
         "quantity",
         units.alias("units_90d"),
-        F.when(units > 0, F.col("quantity") * F.lit(days) / units).alias("cover_days"),
+        F.when(units > 0, F.col("quantity").cast("double") * F.lit(days) / units).alias("cover_days"),
     )
 
 
@@ -144,7 +144,7 @@ def stale_stock_by_store(t, days: int = 180) -> DataFrame:
         & (F.col("order_date") > F.date_sub(latest, days))
         & (F.col("order_date") <= latest)
         & (F.col("quantity") > 0)
-    ).select("product_id")
+    ).select("product_id").distinct()
     products = t["products"].select("product_id", "product_name", "list_price")
     return (
         t["stocks"]

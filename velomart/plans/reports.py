@@ -9,6 +9,8 @@ remaining output columns, and text compares as binary, so every report has one f
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,6 +172,8 @@ REPORTS = (
     ("stock_by_store_product", stock_by_store_product),
 )
 
+LOG = logging.getLogger(__name__)
+
 BATCH_SCHEMA = "number int, name string, status string, row_count bigint"
 
 
@@ -192,6 +196,7 @@ def report_batch(spark, t, target: str, which: list[int] | None = None) -> DataF
             df.write.mode("overwrite").parquet(f"{target}/{name}")
             return (number, name, "ok", int(obs.get["rows"]))
         except Exception:
+            LOG.exception("report %s, %s, failed", number, name)
             return (number, name, "failed", None)
 
     todo = [

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from velomart.functions.money import NET_TYPE, gross_value, net_value, sum_gross, sum_net
 
 
-def joined_lines(t) -> DataFrame:
-    """Accepted lines with their order's columns and exact `gross` and `net` values."""
-    lines = t["order_items"].select(
+def valued_lines(t) -> DataFrame:
+    """Accepted lines, which all have an accepted order, with exact `gross` and `net` values."""
+    return t["order_items"].select(
         "order_id",
         "item_id",
         "product_id",
@@ -29,10 +29,14 @@ def joined_lines(t) -> DataFrame:
         gross_value().alias("gross"),
         net_value().alias("net"),
     )
+
+
+def joined_lines(t) -> DataFrame:
+    """Valued lines with their order's columns."""
     orders = t["orders"].select(
         "order_id", "customer_id", "order_status", "order_date", "store_id", "staff_id"
     )
-    return lines.join(orders, "order_id")
+    return valued_lines(t).join(orders, "order_id")
 
 
 def net_sales_by_store(t) -> DataFrame:
@@ -60,21 +64,21 @@ def monthly_sales_by_store(t) -> DataFrame:
 def sales_by_brand(t) -> DataFrame:
     products = t["products"].select("product_id", "brand_id")
     brands = t["brands"].select("brand_id", "brand_name")
+    per_product = valued_lines(t).groupBy("product_id").agg(F.sum("quantity").alias("units"), sum_net("net").alias("net"))
     return (
-        joined_lines(t)
-        .join(products, "product_id")
+        per_product.join(products, "product_id")
         .join(brands, "brand_id")
         .groupBy("brand_id", "brand_name")
-        .agg(F.sum("quantity").cast("bigint").alias("units"), sum_net("net").alias("net_sales"))
+        .agg(F.sum("units").cast("bigint").alias("units"), sum_net("net").alias("net_sales"))
     )
 
 
 def sales_rollup_state_city_store(t) -> DataFrame:
     """Net sales per store, city, state and overall; `level` counts the rolled-up columns."""
     stores = t["stores"].select("store_id", "state", "city")
+    per_store = joined_lines(t).groupBy("store_id").agg(sum_net("net").alias("net"))
     return (
-        joined_lines(t)
-        .join(stores, "store_id")
+        per_store.join(stores, "store_id")
         .rollup("state", "city", "store_id")
         .agg(
             sum_net("net").alias("net_sales"),
@@ -90,12 +94,12 @@ def sales_cube_brand_category(t) -> DataFrame:
     Level 0 is per (brand, category), 1 per brand, 2 per category, 3 the grand total.
     """
     products = t["products"].select("product_id", "brand_id", "category_id")
+    per_product = t["order_items"].groupBy("product_id").agg(F.sum("quantity").alias("units"))
     return (
-        joined_lines(t)
-        .join(products, "product_id")
+        per_product.join(products, "product_id")
         .cube("brand_id", "category_id")
         .agg(
-            F.sum("quantity").cast("bigint").alias("units"),
+            F.sum("units").cast("bigint").alias("units"),
             (F.grouping("category_id") + 2 * F.grouping("brand_id")).alias("level"),
         )
         .select(F.col("level").cast("int"), "brand_id", "category_id", "units")
@@ -104,7 +108,7 @@ def sales_cube_brand_category(t) -> DataFrame:
 
 def order_totals(t) -> DataFrame:
     return (
-        joined_lines(t)
+        valued_lines(t)
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
@@ -138,11 +142,11 @@ def _top(df: DataFrame, part: str, value: str, tie: str, k: int) -> DataFrame:
 def top_products_per_category(t, k: int = 5) -> DataFrame:
     products = t["products"].select("product_id", "category_id").where(F.col("category_id").isNotNull())
     per_product = (
-        joined_lines(t)
-        .join(products, "product_id")
-        .groupBy("category_id", "product_id")
+        valued_lines(t)
+        .groupBy("product_id")
         .agg(sum_net("net").alias("net_sales"))
         .where(F.col("net_sales").isNotNull())
+        .join(products, "product_id")
     )
     return _top(per_product, "category_id", "net_sales", "product_id", k).select(
         "category_id", F.col("rank").cast("int"), "product_id", "net_sales"
@@ -219,15 +223,17 @@ def moving_average_daily_sales(t, days: int = 7) -> DataFrame:
 
 
 def catalog_price_deviation(t) -> DataFrame:
-    lines = t["order_items"].select("product_id", F.col("list_price").alias("line_price"))
+    # Lines are counted per product and price first, so that a best-seller reaches the join as a few rows.
+    lines = t["order_items"].groupBy("product_id", F.col("list_price").alias("line_price")).agg(F.count(F.lit(1)).alias("n"))
     products = t["products"].select("product_id", F.col("list_price").alias("catalog_price"))
     joined = lines.join(products, "product_id").where(
         F.col("line_price").isNotNull() & F.col("catalog_price").isNotNull()
     )
+    off = F.sum(F.when(F.col("line_price") != F.col("catalog_price"), F.col("n")).otherwise(0))
     return joined.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("line_price") != F.col("catalog_price")).alias("off_price_lines"),
-        (F.count_if(F.col("line_price") != F.col("catalog_price")) / F.count(F.lit(1))).alias("off_share"),
+        F.sum("n").alias("lines"),
+        off.alias("off_price_lines"),
+        (off / F.sum("n")).alias("off_share"),
         F.min("line_price").alias("min_line_price"),
         F.max("line_price").alias("max_line_price"),
     )

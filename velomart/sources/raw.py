@@ -30,9 +30,6 @@ RAW_TABLES = (
     "stocks",
 )
 
-# Above this many files, the per-file offsets are joined without a broadcast hint.
-MAX_BROADCAST_FILES = 200_000
-
 
 def raw_path(raw_dir: str, name: str) -> str:
     return os.path.join(raw_dir, f"{name}.parquet")
@@ -53,9 +50,6 @@ def with_position(df: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_idx"),
     )
-    files = df.inputFiles()
-    if len(files) <= 1:
-        return meta.select(*cols, (F.col("_idx") + 1).alias(ROW))
     # One row per file: its row count and the rows in all files sorting before it.
     per_file = meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_file.select(
@@ -67,8 +61,6 @@ def with_position(df: DataFrame) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    if len(files) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     return meta.join(offsets, "_file").select(
         *cols, (F.col("_offset") + F.col("_idx") + 1).alias(ROW)
     )
@@ -106,24 +98,11 @@ def read_positioned_csv(spark: SparkSession, path: str) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    return meta.join(F.broadcast(offsets), ["_file", "_block"]).select(
+    return meta.join(offsets, ["_file", "_block"]).select(
         *cols, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias(ROW)
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """`df` spread over the cluster's cores when its scan gives fewer partitions than that.
-
-    A small extract stored as one row group is read by a single task; parsing and checking
-    it then uses one core. Large extracts split into many partitions and are left as read,
-    so they pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class RawTables:
     """The raw extracts under one folder, each read with its stored position.
 
@@ -171,7 +150,7 @@ class RawTables:
                 df = read_positioned_csv(self.spark, self._csv[name])
             else:
                 df = read_positioned(self.spark, raw_path(self.raw_dir, name))
-            self._cache[name] = spread(df)
+            self._cache[name] = df
         return self._cache[name]
 
     def plain(self, name: str) -> DataFrame:
