@@ -37,16 +37,18 @@ FLAGS = np.uint64(15)
 PLACEHOLDERS = {"number": np.uint64(16), "unit": np.uint64(32), "name": np.uint64(48)}
 
 
+def _code(word: str) -> int:
+    kind = NUMBER if word[0].isdigit() else UNIT if word.lower() in UNITS else TITLE if word.istitle() else 0
+    return xxh3_64_intdigest(word.lower()) & ~15 | kind
+
+
 def _coded(piece: str) -> list[int]:
     """Codes of a piece's words: a hash of the word in lower case, and the flags above."""
-    out = []
+    if piece.isascii() and piece.isalpha():
+        return [_code(piece)]
     found = list(WORD.finditer(piece))
-    for m, following in zip(found, [*found[1:], None]):
-        word, gap = m[0], piece[m.end() : following.start() if following else None]
-        kind = NUMBER if word[0].isdigit() else UNIT if word.lower() in UNITS else TITLE if word.istitle() else 0
-        ends = ENDS if regex.search(r"[.!?:\n]", gap) else 0
-        out.append(xxh3_64_intdigest(word.lower()) & ~15 | kind | ends)
-    return out
+    gaps = [piece[m.end() : following.start() if following else None] for m, following in zip(found, [*found[1:], None])]
+    return [_code(m[0]) | (ENDS if regex.search(r"[.!?:\n]", gap) else 0) for m, gap in zip(found, gaps)]
 
 
 def templates(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
