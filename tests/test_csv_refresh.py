@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from decimal import Decimal
 
-from velomart.plans.loading import Warehouse, refresh
+from velomart.plans.loading import Warehouse, refresh, warehouse
 from velomart.session import scratch_path
 
 # Invented extracts, named after the typed tables. Headers are reordered, order_items has
@@ -63,3 +64,34 @@ def test_csv_positions_follow_line_order_across_blocks(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted(rows) == [(i + 1, i) for i in range(10000)]
+
+
+def test_files_bind_by_their_own_header_and_encoding(spark):
+    # Invented customers in two files; the stores file is no CSV that names known columns, the brands file is no Parquet.
+    raw = tempfile.mkdtemp(prefix="velomart-csv-mixed-")
+    os.makedirs(f"{raw}/customers.csv")
+    with open(f"{raw}/customers.csv/1.csv", "w", encoding="utf-8") as f:
+        f.write('customer_id,first_name,last_name,email,street\n1,Zoë,Lee,z@x.example,"1 Main St\nFlat 2"\n')
+    with open(f"{raw}/customers.csv/2.csv", "w", encoding="iso-8859-1") as f:
+        f.write("email,last_name,first_name,customer_id\nj@x.example,Peña,José,2\n")
+    with open(f"{raw}/brands.parquet", "w") as f:
+        f.write("this is not a Parquet file")
+    with open(f"{raw}/categories.csv", "w") as f:
+        f.write("category_id,category_name\n1,Bikes\n")
+    target = scratch_path(spark, "csv-mixed")
+    result = {r["table_name"]: (r["status"], r["loaded"]) for r in refresh(spark, raw, target).collect()}
+    assert result["brands"] == ("failed", 0)
+    assert result["categories"] == ("loaded", 1)
+    got = [(r["first_name"], r["last_name"], r["street"]) for r in Warehouse(spark, target)["customers"].sort("customer_id").collect()]
+    assert got == [("Zoë", "Lee", "1 Main St\nFlat 2"), ("José", "Peña", None)]
+
+
+def test_unchanged_extracts_are_not_loaded_again(spark):
+    raw = tempfile.mkdtemp(prefix="velomart-csv-again-")
+    with open(f"{raw}/brands.csv", "w") as f:
+        f.write("brand_id,brand_name\n1,Acme\n")
+    first = warehouse(spark, raw)
+    assert warehouse(spark, raw).target == first.target
+    with open(f"{raw}/brands.csv", "a") as f:
+        f.write("2,Bolt\n")
+    assert warehouse(spark, raw)["brands"].count() == 2

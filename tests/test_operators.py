@@ -84,12 +84,14 @@ def test_management_chains_match_brute_force(spark):
 
 def test_csv_round_trip_keeps_every_character(spark):
     # Invented product names with quotes, commas, blanks and accents.
-    rows = [("1", 'Wheel 16" kit', " lead", "trail ", ""), ("2", "a,b", None, "Café", '""'), ("3", "x\\y", "", None, "é,\"")]
+    rows = [("1", 'Wheel 16" kit', " lead", "trail ", ""), ("2", "a,b", None, "Café", '""'), ("3", "x\\y", "", None, "é,\""), ("4", "two\nlines", "\r\n", " ", "a\n\"b\"")]
     df = spark.createDataFrame(rows, "id string, a string, b string, c string, d string")
     path = tempfile.mkdtemp(prefix="velomart-csv-") + "/out"
     csvsrc.write_csv(df, path)
     back = csvsrc.read_csv(spark, path, ["id", "a", "b", "c", "d"])
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+    written = "".join(r[0] + "\n" for r in spark.read.text(path).collect())
+    assert '" lead"' in written and '"trail "' in written
     path2 = tempfile.mkdtemp(prefix="velomart-csv-") + "/again"
     csvsrc.write_csv(back, path2)
     assert sorted(map(tuple, csvsrc.read_csv(spark, path2, ["id", "a", "b", "c", "d"]).collect())) == sorted(rows)
@@ -101,7 +103,7 @@ def test_latin1_file_is_read_as_latin1(spark):
         f.write("id,name\n1,Café\n")
     with open(f"{d}/latin1.csv", "w", encoding="iso-8859-1") as f:
         f.write("id,name\n2,Café\n3,Søren\n")
-    got = sorted(map(tuple, csvsrc.read_csv_any_encoding(spark, d, ["id", "name"]).collect()))
+    got = sorted(map(tuple, csvsrc.read_csv(spark, d, ["id", "name"]).collect()))
     assert got == [("1", "Café"), ("2", "Café"), ("3", "Søren")]
 
 

@@ -23,12 +23,13 @@ from velomart.plans import (
     sales,
     staff,
 )
-from velomart.plans.loading import ABORT, QUARANTINE, Warehouse, refresh, warehouse
+from velomart.plans.loading import ABORT, QUARANTINE, LoadedTables, Warehouse, refresh, table_path, warehouse
 from velomart.session import scratch_path
+from velomart.sources.raw import RawTables
 
 
 def tables(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The refreshed typed tables for `raw_dir` (refreshed once per session)."""
+    """The refreshed typed tables for `raw_dir` (refreshed when they change)."""
     return warehouse(spark, raw_dir)
 
 
@@ -36,23 +37,23 @@ def tables(spark: SparkSession, raw_dir: str) -> Warehouse:
 
 
 def clean_nulls(spark, raw_dir):
-    return checks.clean_nulls(tables(spark, raw_dir))
+    return checks.clean_nulls(LoadedTables(spark, raw_dir))
 
 
 def clean_boolean(spark, raw_dir):
-    return checks.clean_boolean(tables(spark, raw_dir))
+    return checks.clean_boolean(LoadedTables(spark, raw_dir))
 
 
 def clean_integer(spark, raw_dir):
-    return checks.clean_integer(tables(spark, raw_dir))
+    return checks.clean_integer(LoadedTables(spark, raw_dir))
 
 
 def clean_dates(spark, raw_dir):
-    return checks.clean_dates(tables(spark, raw_dir))
+    return checks.clean_dates(LoadedTables(spark, raw_dir))
 
 
 def clean_money(spark, raw_dir):
-    return checks.clean_money(tables(spark, raw_dir))
+    return checks.clean_money(LoadedTables(spark, raw_dir))
 
 
 def check_not_null(spark, raw_dir):
@@ -85,7 +86,7 @@ def load_error_sample(spark, raw_dir):
 
 
 def column_profile(spark, raw_dir):
-    return approximate.column_profile(tables(spark, raw_dir).raw)
+    return approximate.column_profile(RawTables(spark, raw_dir))
 
 
 # Loads and refreshes --------------------------------------------------------------------
@@ -360,17 +361,54 @@ def sql_adhoc(spark, raw_dir, text: str = exports.EXAMPLE_SQL):
     return exports.run_sql(spark, tables(spark, raw_dir), text)
 
 
+def sql_report_file(spark, raw_dir, text: str = exports.EXAMPLE_REPORTS):
+    """Run a file of numbered SQL reports and say how each went."""
+    return exports.run_report_file(spark, tables(spark, raw_dir), text)
+
+
+def order_version_history(spark, raw_dir, table: str | None = None):
+    """Merge all order versions into the history under `table`, a fresh one unless named."""
+    rows = increments.order_versions(tables(spark, raw_dir))
+    return increments.merge_history(spark, table or scratch_path(spark, "order-history"), rows)
+
+
+def sales_mart(spark, raw_dir):
+    """Write the wide sales table, a row per order line, and return it."""
+    path = scratch_path(spark, "sales-mart")
+    sales.sales_mart(tables(spark, raw_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def product_recommendations(spark, raw_dir):
+    return customers.product_recommendations(tables(spark, raw_dir))
+
+
+def stock_transfer_plan(spark, raw_dir):
+    return inventory.stock_transfer_plan(tables(spark, raw_dir))
+
+
 def orders_upsert_latest(spark, raw_dir):
-    return increments.orders_upsert_latest(tables(spark, raw_dir))
+    """Merge all order versions into the orders table, so that each order has its latest."""
+    t = tables(spark, raw_dir)
+    rows = increments.orders_upsert_latest(t)
+    return increments.merge_latest(spark, table_path(t.target, "orders"), rows, ["order_id"], "extracted_at")
 
 
 def order_lines_upsert_latest(spark, raw_dir):
-    return increments.order_lines_upsert_latest(tables(spark, raw_dir))
+    """Merge all line versions into the order lines, so that corrected quantities replace earlier ones."""
+    t = tables(spark, raw_dir)
+    rows = increments.order_lines_upsert_latest(t)
+    key = ["order_id", "item_id"]
+    return increments.merge_latest(spark, table_path(t.target, "order_items"), rows, key, "extracted_at")
+
 
+def orders_incremental_append(spark, raw_dir, max_batches: int | None = None, root: str | None = None):
+    """Load orders as an initial batch plus one batch per extract day; returns the table.
 
-def orders_incremental_append(spark, raw_dir, max_batches: int | None = None):
-    """Load orders as an initial batch plus one batch per extract day; returns the table."""
-    batches = increments.OrderBatches(spark, tables(spark, raw_dir), scratch_path(spark, "order-batches"))
+    A job that names the same `root` again goes on after the last batch applied there.
+    """
+    root = root or scratch_path(spark, "order-batches")
+    batches = increments.OrderBatches(spark, tables(spark, raw_dir), root)
     batches.apply(max_batches)
     return batches.table()
 

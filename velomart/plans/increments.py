@@ -11,7 +11,7 @@ applied twice and a stop at any point resumes to the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomart.operators import quality as Q
@@ -62,32 +62,70 @@ def order_lines_upsert_latest(t) -> DataFrame:
     return latest_per_key(rows, ["order_id", "item_id"], ["extracted_at", ROW], s.column_names)
 
 
-def merge_latest(
-    spark: SparkSession, table_path: str, updates: DataFrame, key: list[str], version: str
-) -> DataFrame:
-    """Merge `updates` into the table: each key keeps its greatest `version` row.
+def _newest(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, str]:
+    """The table as last merged, and the folder for the next merge.
 
-    Each merge writes a new folder next to the table, numbered from 1, and returns it; the next
-    one builds on the newest complete folder, so a failed merge changes nothing. Replaying a batch changes
-    nothing, because the greatest version of a key is the same however often it is seen.
+    Each merge writes a new folder next to the table, numbered from 1, and the next one builds
+    on the newest complete folder, so a failed merge changes nothing.
     """
-    columns = updates.columns
     merges = 0
     while path_exists(spark, f"{table_path.rstrip('/')}.merge-{merges + 1}/_SUCCESS"):
         merges += 1
     newest = f"{table_path.rstrip('/')}.merge-{merges}" if merges else table_path
-    base = spark.read.parquet(newest) if path_exists(spark, newest) else None
-    rows = updates if base is None else base.select(*columns).unionByName(updates)
-    merged = latest_per_key(rows, key, [version], columns)
-    out = f"{table_path.rstrip('/')}.merge-{merges + 1}"
-    merged.write.mode("overwrite").parquet(out)
+    stored = spark.read.parquet(newest) if path_exists(spark, newest) else None
+    return stored, f"{table_path.rstrip('/')}.merge-{merges + 1}"
+
+
+def merge_latest(
+    spark: SparkSession, table_path: str, updates: DataFrame, key: list[str], version: str
+) -> DataFrame:
+    """Merge `updates` into the table: each key keeps its greatest `version` row, ties the update's.
+
+    Replaying a batch changes nothing, because the greatest version of a key is the same
+    however often it is seen. Returns the merged table.
+    """
+    stored, out = _newest(spark, table_path)
+    columns = updates.columns
+    rows = updates.withColumn("_update", F.lit(1))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*columns, F.lit(0).alias("_update")))
+    latest_per_key(rows, key, [version, "_update"], columns).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def order_versions(t) -> DataFrame:
+    """Order rows that pass every rule but the key rule: one for each order and extract time."""
+    columns = spec("orders").column_names
+    rows = _valid_before_key_rule(t.coded("orders")).select(ROW, *_typed("orders", None))
+    return latest_per_key(rows, ["order_id", "extracted_at"], [ROW], columns)
+
+
+def merge_history(spark: SparkSession, table_path: str, rows: DataFrame) -> DataFrame:
+    """Merge order rows into the table of order versions, each with the time it was valid.
+
+    A row that equals the one before it adds no version. A stored version stands for its first
+    row, so batches that come in order of time, and replays of them, give the same table as
+    all rows at once. `valid_to` is NULL for the current version.
+    """
+    stored, out = _newest(spark, table_path)
+    state = [c for c in rows.columns if c not in ("order_id", "extracted_at")]
+    rows = rows.select("order_id", *state, F.col("extracted_at").alias("valid_from"), F.lit(1).alias("_update"))
+    if stored is not None:
+        rows = rows.unionByName(stored.drop("valid_to").withColumn("_update", F.lit(0)))
+    columns = ["order_id", *state, "valid_from"]
+    rows = latest_per_key(rows, ["order_id", "valid_from"], ["_update"], columns)
+    in_time = Window.partitionBy("order_id").orderBy("valid_from")
+    before = F.lag(F.struct(*state)).over(in_time)
+    versions = rows.withColumn("_new", before.isNull() | ~before.eqNullSafe(F.struct(*state))).where("_new")
+    history = versions.select(*columns, F.lead("valid_from").over(in_time).alias("valid_to"))
+    history.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def batch_key(extracted_at: str = "extracted_at", initial_before: str = "2023-01-01") -> F.Column:
-    """The batch a raw order row belongs to: 'initial', or the day it was extracted."""
+    """The batch a raw order row belongs to: the day it was extracted, or 'initial' if early or unknown."""
     ts = F.col(extracted_at)
-    return F.when(ts < F.lit(initial_before).cast("timestamp_ntz"), F.lit(INITIAL)).otherwise(
+    return F.when(ts.isNull() | (ts < F.lit(initial_before).cast("timestamp_ntz")), F.lit(INITIAL)).otherwise(
         F.date_format(ts, "yyyy-MM-dd")
     )
 
@@ -162,6 +200,7 @@ class OrderBatches:
         )
         (
             accepted.select(ROW, *cols, BATCH)
+            .hint("rebalance", BATCH)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
@@ -176,7 +215,8 @@ class OrderBatches:
             F.when(was_valid, F.array(F.lit(Q.DUPLICATE))).otherwise(F.col("reasons")).alias("reasons"),
         )
         (
-            rejected.write.mode("overwrite")
+            rejected.hint("rebalance", BATCH)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
             .parquet(f"{self.root}/quarantine")

@@ -7,7 +7,7 @@ executors as part of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.plans.sales import joined_lines
@@ -159,3 +159,46 @@ def stale_stock_by_store(t, days: int = 180) -> DataFrame:
             (F.col("quantity").cast("decimal(10,0)") * F.col("list_price")).cast("decimal(38,2)").alias("stock_value"),
         )
     )
+
+
+def stock_transfer_plan(t) -> DataFrame:
+    """Moves of spare stock between stores that cover next month's shortages, before reordering.
+
+    Per product, spare units stand in line store by store, most to spare first, and lacking
+    units likewise; the nth spare unit goes to the nth lacking one. The places where a store's
+    units begin, on either side, cut the line into moves, so stores are never paired with each other.
+    """
+    forecast = demand_forecast_by_product(t).select("store_id", "product_id", "forecast_units", "reorder_units")
+    left_over = F.floor(F.col("quantity") - F.coalesce("forecast_units", F.lit(0.0))).cast("bigint")
+    spare = t["stocks"].join(forecast, ["store_id", "product_id"], "left").select("store_id", "product_id", left_over.alias("units"))
+    lacking = forecast.select("store_id", "product_id", F.col("reorder_units").alias("units"))
+
+    def line(stores: DataFrame, side: str) -> DataFrame:
+        """Where each store's units begin in its side's line, and a last row where the line ends."""
+        product = Window.partitionBy("product_id")
+        before = product.orderBy(F.desc("units"), "store_id").rowsBetween(Window.unboundedPreceding, -1)
+        starts = stores.where(F.col("units") > 0).select(
+            "product_id",
+            F.coalesce(F.sum("units").over(before), F.lit(0)).alias("place"),
+            F.struct("store_id").alias(side),
+            "units",
+        )
+        ends = starts.groupBy("product_id").agg(F.sum("units").alias("place"))
+        return starts.drop("units").unionByName(
+            ends.withColumn(side, F.struct(F.lit(None).cast("bigint").alias("store_id")))
+        )
+
+    along = Window.partitionBy("product_id").orderBy("place")
+    return (
+        line(spare, "giver")
+        .unionByName(line(lacking, "taker"), allowMissingColumns=True)
+        .groupBy("product_id", "place")
+        .agg(F.max("giver").alias("giver"), F.max("taker").alias("taker"))
+        .select(
+            "product_id",
+            F.last("giver", ignorenulls=True).over(along)["store_id"].alias("from_store_id"),
+            F.last("taker", ignorenulls=True).over(along)["store_id"].alias("to_store_id"),
+            (F.lead("place").over(along) - F.col("place")).alias("units"),
+        )
+        .where("from_store_id IS NOT NULL AND to_store_id IS NOT NULL")
+    )

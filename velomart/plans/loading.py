@@ -16,19 +16,25 @@ written empty and its children are checked against what was actually written.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-import os
+import hashlib
+import logging
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velomart.operators import quality as Q
 from velomart.schema import LOAD_ORDER, SPARK_TYPE, TableSpec, spec
-from velomart.session import path_exists, scratch_path
-from velomart.sources.raw import ROW, RawTables, raw_path
+from velomart.session import path_exists, scratch_path, shared_dir
+from velomart.sources.raw import ROW, RawTables
+
+LOG = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
 ABORT = "abort"
@@ -120,8 +126,6 @@ class Warehouse:
         return self.spark.read.parquet(quarantine_path(self.target, spec(name).name))
 
 
-
-
 def table_path(target: str, name: str) -> str:
     return f"{target}/tables/{name}"
 
@@ -165,20 +169,28 @@ def load_table(
     split into the typed table and the quarantine table.
     """
     if not raw.exists(s.source):
-        empty_typed(spark, s).write.mode("overwrite").parquet(table_path(target, s.name))
-        _empty_quarantine(spark, s).write.mode("overwrite").parquet(quarantine_path(target, s.name))
-        _empty_coded(spark, s).write.mode("overwrite").parquet(checked_path(target, s.name))
-        return LoadResult(s.name, "skipped", 0, 0)
-    written = Warehouse(spark, target)
-    parents = {fk.parent: written.table(fk.parent) for fk in s.foreign_keys}
+        return _write_empty(spark, s, target, "skipped")
     try:
-        checked = Q.check_rows(s, raw.table(s.source), parents)
+        return _load_existing(spark, raw, s, target, mode)
     except Q.UnknownColumnError:
-        # An extract with a column the table lacks fails as a whole; later tables still load.
-        empty_typed(spark, s).write.mode("overwrite").parquet(table_path(target, s.name))
-        _empty_quarantine(spark, s).write.mode("overwrite").parquet(quarantine_path(target, s.name))
-        _empty_coded(spark, s).write.mode("overwrite").parquet(checked_path(target, s.name))
-        return LoadResult(s.name, "failed", 0, raw.table(s.source).count())
+        return _write_empty(spark, s, target, "failed", raw.table(s.source).count())
+    except (PySparkException, Py4JJavaError):
+        LOG.exception("the extract of %s could not be loaded", s.name)
+        return _write_empty(spark, s, target, "failed")
+
+
+def _write_empty(spark: SparkSession, s: TableSpec, target: str, status: str, rejected: int = 0) -> LoadResult:
+    """Leave the table empty, so that later tables can still load."""
+    empty_typed(spark, s).write.mode("overwrite").parquet(table_path(target, s.name))
+    _empty_quarantine(spark, s).write.mode("overwrite").parquet(quarantine_path(target, s.name))
+    _empty_coded(spark, s).write.mode("overwrite").parquet(checked_path(target, s.name))
+    return LoadResult(s.name, status, 0, rejected)
+
+
+def _load_existing(spark: SparkSession, raw: RawTables, s: TableSpec, target: str, mode: str) -> LoadResult:
+    written = Warehouse(spark, target)
+    parents = {fk.parent: written.table(fk.parent) for fk in s.foreign_keys}
+    checked = Q.check_rows(s, raw.table(s.source), parents)
     if s.foreign_keys:
         # The key rule reads the checked rows twice; writing them once keeps the
         # foreign-key joins from running twice and cuts the lineage.
@@ -241,7 +253,7 @@ def refresh(
 
     `upto` stops after the named table (its parents are loaded first). Returns one row per
     table loaded: table_name, status ('loaded', 'skipped' for a missing extract, 'aborted'
-    in abort mode, 'failed' for an extract with an unknown column), loaded, rejected.
+    in abort mode, 'failed' for an extract that is unreadable or has an unknown column), loaded, rejected.
     """
     if mode not in (QUARANTINE, ABORT):
         raise ValueError(f"unknown mode {mode!r}")
@@ -259,6 +271,18 @@ def refresh(
     return spark.createDataFrame([r.__dict__ for r in results], RESULT_SCHEMA)
 
 
+def refresh_with_text_sizes(spark: SparkSession, raw_dir: str, target: str) -> DataFrame:
+    """`refresh`, with the UTF-8 bytes of each typed table's text, which tell wrongly decoded files."""
+    results = refresh(spark, raw_dir, target)
+    sizes = []
+    for s in LOAD_ORDER:
+        table = Warehouse(spark, target)[s.name]
+        text = [F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c, kind in table.dtypes if kind == "string"]
+        total = F.coalesce(F.sum(reduce(Column.__add__, text, F.lit(0).cast("bigint"))), F.lit(0))
+        sizes.append(table.agg(F.lit(s.name).alias("table_name"), total.alias("text_bytes")))
+    return results.join(reduce(DataFrame.unionByName, sizes), "table_name")
+
+
 def load_levels() -> list[list[TableSpec]]:
     """Tables grouped by depth in the foreign-key graph: parents always in earlier groups."""
     depth: dict[str, int] = {}
@@ -270,34 +294,41 @@ def load_levels() -> list[list[TableSpec]]:
     return [levels[d] for d in sorted(levels)]
 
 
-_MEMO: dict[tuple, str] = {}
-_MEMO_LOCK = threading.Lock()
+#: Changes when the load rules do, so that tables written under older rules are not reused.
+RULES_VERSION = 2
+_REFRESHING = threading.Lock()
 
 
-def _stamp(raw_dir: str) -> tuple:
-    out = []
+def _fingerprint(spark: SparkSession, raw_dir: str) -> str:
+    """A digest of the names, sizes and times of all extract files, on any file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(raw_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(RULES_VERSION), str(fs.makeQualified(path))]
+    raw = RawTables(spark, raw_dir)
     for s in LOAD_ORDER:
-        p = raw_path(raw_dir, s.source)
-        if os.path.exists(p):
-            st = os.stat(p)
-            out.append((s.source, st.st_size, int(st.st_mtime)))
-    return tuple(out)
+        extract = raw.path(s.source)
+        if extract is None:
+            continue
+        files = fs.listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(extract), True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
 
 
 def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The refreshed warehouse for `raw_dir`, refreshing it once per session and extract state.
+    """The refreshed warehouse for `raw_dir`, refreshed only when an extract has changed.
 
-    Reports and checks read typed tables the way a data team runs them: refresh once, then
-    query the written tables. A refresh happens again when an extract file changes or the
-    written tables are gone.
+    What was written last for the same extracts is noted under the shared checkpoint folder, so
+    later sessions find it too. A refresh happens again when the written tables are gone.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir), _stamp(raw_dir))
-    with _MEMO_LOCK:
-        target = _MEMO.get(key)
-        if target is not None and not path_exists(spark, table_path(target, LOAD_ORDER[-1].name)):
-            target = None
-        if target is None:
-            target = scratch_path(spark, "warehouse")
-            refresh(spark, raw_dir, target, QUARANTINE)
-            _MEMO[key] = target
+    with _REFRESHING:
+        note = f"{shared_dir(spark)}/velomart/refreshed/{_fingerprint(spark, raw_dir)}"
+        if path_exists(spark, f"{note}/_SUCCESS"):
+            target = spark.read.text(note).first()[0]
+            if path_exists(spark, f"{table_path(target, LOAD_ORDER[-1].name)}/_SUCCESS"):
+                return Warehouse(spark, target, raw_dir)
+        target = scratch_path(spark, "warehouse")
+        refresh(spark, raw_dir, target, QUARANTINE)
+        spark.createDataFrame([(target,)], "target string").coalesce(1).write.mode("overwrite").text(note)
     return Warehouse(spark, target, raw_dir)

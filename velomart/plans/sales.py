@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velomart.functions.money import NET_TYPE, gross_value, net_value, sum_gross, sum_net
+from velomart.functions.money import GROSS_TYPE, NET_TYPE, gross_value, net_value, sum_gross, sum_net
 
 
 def valued_lines(t) -> DataFrame:
@@ -237,3 +237,47 @@ def catalog_price_deviation(t) -> DataFrame:
         F.min("line_price").alias("min_line_price"),
         F.max("line_price").alias("max_line_price"),
     )
+
+
+def sales_mart(t) -> DataFrame:
+    """One wide row per order line, with its order, store, customer and product, for dashboards."""
+    orders = t["orders"].select("order_id", "order_status", "order_date", "store_id", "staff_id", "customer_id")
+    stores = t["stores"].select("store_id", "store_name")
+    customers = t["customers"].select(
+        "customer_id", F.col("city").alias("customer_city"), F.col("state").alias("customer_state")
+    )
+    products = (
+        t["products"]
+        .select("product_id", "product_name", "brand_id", "category_id")
+        .join(t["brands"].select("brand_id", "brand_name"), "brand_id", "left")
+        .join(t["categories"].select("category_id", "category_name"), "category_id", "left")
+    )
+    return (
+        valued_lines(t)
+        .join(orders, "order_id", "left")
+        .join(stores, "store_id", "left")
+        .join(customers, "customer_id", "left")
+        .join(products, "product_id", "left")
+        .select(
+            "order_id",
+            "item_id",
+            "order_status",
+            "order_date",
+            F.trunc("order_date", "month").alias("order_month"),
+            "store_id",
+            "store_name",
+            "staff_id",
+            "customer_id",
+            "customer_city",
+            "customer_state",
+            "product_id",
+            "product_name",
+            "brand_name",
+            "category_name",
+            "quantity",
+            "list_price",
+            "discount",
+            F.col("gross").cast(GROSS_TYPE).alias("gross"),
+            F.col("net").cast(NET_TYPE).alias("net"),
+        )
+    )

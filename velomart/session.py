@@ -36,6 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that sessions share: `spark.checkpoint.dir` itself, where it is set.
+
+    Spark gives each session a folder of its own below it, which `checkpoint_dir` returns.
+    """
+    own = checkpoint_dir(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -6,15 +6,15 @@ unquoted field and the empty string as `""`. Blanks at either end of a field are
 they are never trimmed, on read or write. Columns are bound by header name, never by
 position, so a file with reordered columns reads the same.
 
-Files are read by Spark's CSV source, split across tasks; `multi_line=True` allows line
-breaks inside quoted fields, at the cost of reading each file in one task.
+A file whose fields hold line breaks is read by one task, others are split. Files of one extract may differ in character
+set and in the order of their columns: each binds by its own header.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,28 +28,57 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
 }
 
 
+def _texts(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns]
+    )
+
+
+def file_groups(spark: SparkSession, path: str | list[str], fallback: str = "ISO-8859-1") -> list[DataFrame]:
+    """The files under `path`, all columns as text: one DataFrame per kind of file.
+
+    Kinds differ in header, character set (`fallback` unless all is valid UTF-8) and whether
+    fields hold line breaks, which leave a line with an odd number of quotes. One distributed
+    pass over the raw lines finds them; one row per file reaches the driver.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        "value",
+    )
+    files = lines.groupBy("file").agg(
+        F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
+        F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("breaks"),
+        F.md5(F.min_by("value", "place")).alias("header"),
+    )
+    groups: dict[tuple, list[str]] = {}
+    for f in files.sort("file").collect():
+        groups.setdefault((f["utf8"], f["breaks"], f["header"]), []).append(f["file"])
+    reader = spark.read.options(**CSV_OPTIONS).options(inferSchema="false", emptyValue=EMPTY_MARK)
+    return [
+        _texts(reader.options(encoding="UTF-8" if utf8 else fallback, multiLine=str(breaks).lower()).csv(names))
+        for (utf8, breaks, _), names in groups.items()
+    ]
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
     columns: list[str] | None = None,
-    encoding: str = "UTF-8",
-    multi_line: bool = False,
+    fallback: str = "ISO-8859-1",
 ) -> DataFrame:
-    """All columns as text, named by the header; `columns` picks and orders them by name."""
-    df = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("encoding", encoding)
-        .option("multiLine", str(multi_line).lower())
-        .option("inferSchema", "false")
-        .option("emptyValue", EMPTY_MARK)
-        .csv(path)
-    )
-    df = df.select(
-        *[F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns]
-    )
+    """All columns as text, named by each file's header; `columns` picks and orders them by name.
+
+    A column that only some files have is NULL in the others.
+    """
+    groups = file_groups(spark, path, fallback)
+    if not groups:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns or []]))
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
     if columns is not None:
         missing = [c for c in columns if c not in df.columns]
         if missing:
@@ -58,16 +87,26 @@ def read_csv(
     return df
 
 
+def _quoted(text: str | Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
-    """Write `df` as header CSV files under `path`, one per partition, trimming nothing."""
-    (
-        df.write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .option("encoding", encoding)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    """Write `df` as header CSV files under `path`, one per partition.
+
+    Spark's CSV writer leaves blanks at the ends of a field unquoted, or quotes NULLs too, so
+    lines are put together here, the first of each partition after the header.
+    """
+    fields = []
+    for c in df.columns:
+        text = F.col(f"`{c}`").cast("string")
+        special = (text == "") | text.rlike(r'[,"\r\n]|^\s|\s$')
+        fields.append(F.when(text.isNull(), "").when(special, _quoted(text)).otherwise(text))
+    header = F.concat_ws(",", *[_quoted(F.lit(c)) for c in df.columns])
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    line = F.concat_ws(",", *fields)
+    line = F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line)
+    df.select(F.encode(line, encoding).cast("string").alias("line")).write.text(path)
 
 
 # Names of inferred types, from the narrowest to the widest.
@@ -106,30 +145,3 @@ def infer_types(spark: SparkSession, path: str | list[str]) -> DataFrame:
                 break
         rows.append((f.name, name))
     return spark.createDataFrame(rows, "column_name string, data_type string")
-
-
-def read_csv_any_encoding(
-    spark: SparkSession,
-    path: str | list[str],
-    columns: list[str] | None = None,
-    fallback: str = "ISO-8859-1",
-) -> DataFrame:
-    """Read CSV files as UTF-8, rereading each file that is not valid UTF-8 as `fallback`.
-
-    Validity is decided per file by a distributed scan of its raw lines; only one flag
-    per file reaches the driver, which then reads each group of files with its charset.
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.is_valid_utf8("value").alias("ok")
-    )
-    verdict = lines.groupBy("file").agg(F.bool_and("ok").alias("utf8")).collect()
-    utf8 = sorted(r["file"] for r in verdict if r["utf8"])
-    other = sorted(r["file"] for r in verdict if not r["utf8"])
-    frames = []
-    if utf8:
-        frames.append(read_csv(spark, utf8, columns, "UTF-8"))
-    if other:
-        frames.append(read_csv(spark, other, columns, fallback))
-    if not frames:
-        return read_csv(spark, path, columns)
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -10,11 +10,13 @@ the files into partitions.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomart.session import path_exists
+from velomart.sources.csv import file_groups
 
 ROW = "row_number"
 
@@ -78,16 +80,19 @@ def read_positioned_csv(spark: SparkSession, path: str) -> DataFrame:
     read in sequence, so their generated ids are consecutive). Offsets per block come from
     a small per-block count, one row per block; no global sort is needed.
     """
-    from velomart.sources.csv import read_csv
-
-    df = read_csv(spark, path)
-    cols = df.columns
-    meta = df.select(
-        *cols,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
+    groups = [
+        df.select(
+            *df.columns,
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+        )
+        for df in file_groups(spark, path)
+    ]
+    if not groups:
+        return spark.createDataFrame([], f"{ROW} bigint")
+    meta = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
+    cols = [c for c in meta.columns if c not in ("_file", "_block", "_id")]
     blocks = meta.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     offsets = blocks.select(
         "_file",
@@ -144,6 +149,11 @@ class RawTables:
     def exists(self, name: str) -> bool:
         return self.format(name) is not None
 
+    def path(self, name: str) -> str | None:
+        """Where the extract lies; None if there is none."""
+        kind = self.format(name)
+        return None if kind is None else self._csv[name] if kind == "csv" else raw_path(self.raw_dir, name)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             if self.format(name) == "csv":
