@@ -27,11 +27,8 @@ def test_appended_batch_continues_after_the_largest_id(spark):
 
 def test_merging_daily_batches_in_any_grouping_gives_one_table(spark):
     t = warehouse(spark, data_dir("sf0.001"))
-    coded = t.coded("orders")
     cols = ["order_id", "customer_id", "order_status", "order_date", "store_id", "extracted_at"]
-    valid = coded.where(
-        (F.size("reasons") == 0) | (F.col("reasons") == F.array(F.lit("duplicate_key")))
-    ).select("row_number", *[F.col(f"t__{c}").alias(c) for c in cols])
+    valid = t.valid("orders").select("row_number", *cols)
     valid = valid.withColumn("version", F.struct("extracted_at", "row_number")).drop("row_number")
     days = sorted(r[0] for r in valid.select(F.to_date("extracted_at")).distinct().collect())
     path = tempfile.mkdtemp(prefix="velomart-merge-") + "/orders"

@@ -13,10 +13,10 @@ rejection codes:
 Foreign keys are checked with left joins against the accepted parent keys; rows whose
 reference is NULL pass, and their join keys are spread so that they do not all meet in one
 shuffle partition. The primary-key rule runs last, over rows with no other code, so a
-rejected row never claims a key. The winner of each key is found with a grouped `min` of
-the stored position (a hash aggregate with map-side combine, so a key held by a third of
-all rows still reduces before the shuffle) and joined back to tell the losers; adaptive
-skew-join splitting keeps a hot key from landing in one task.
+rejected row never claims a key. Keys held by several valid rows are found with a grouped
+`min` of the stored position (a hash aggregate with map-side combine, so a key held by a third
+of all rows still reduces before the shuffle). Only these keys, a small part of all, are joined
+back to tell winners from losers, so unrepeated rows need no shuffle while that part is small.
 """
 
 from __future__ import annotations
@@ -198,79 +198,47 @@ def _valid(checked: DataFrame) -> DataFrame:
     return checked.where(F.size(CODES) == 0)
 
 
-def key_winners(spec: TableSpec, checked: DataFrame) -> DataFrame:
-    """One row per key among valid rows: the key and the stored position of its first row."""
-    keys = [F.col(typed_name(k)).alias(typed_name(k)) for k in spec.key]
-    return (
-        _valid(checked)
-        .select(*keys, F.col(ROW))
-        .groupBy(*[typed_name(k) for k in spec.key])
-        .agg(F.min(ROW).alias(WINNER))
-    )
-
+def valid_rows(spec: TableSpec, checked: DataFrame) -> DataFrame:
+    """Rows that pass every rule but the key rule: `row_number` and the typed columns under their own names."""
+    return _valid(checked).select(ROW, *[F.col(typed_name(c)).alias(c) for c in spec.column_names])
 
-def with_winner(spec: TableSpec, checked: DataFrame) -> DataFrame:
-    """Valid rows with the stored position of their key's winner."""
-    return _valid(checked).join(key_winners(spec, checked), [typed_name(k) for k in spec.key])
 
-
-def accepted_rows(spec: TableSpec, checked: DataFrame) -> DataFrame:
-    """The typed table: the first valid row per key, with typed columns under their own names.
-
-    One grouped `min` over (position, typed columns) picks each key's first row in a single
-    pass with map-side partial aggregation, reading `checked` once.
-    """
-    return accepted_with_position(spec, checked).drop(ROW)
+def repeated_keys(spec: TableSpec, checked: DataFrame) -> DataFrame:
+    """Keys that several valid rows hold, each with the stored position of its first row."""
+    keys = [typed_name(k) for k in spec.key]
+    found = _valid(checked).groupBy(*keys).agg(F.min(ROW).alias(WINNER), F.count(F.lit(1)).alias("_rows"))
+    return found.where("_rows > 1").drop("_rows")
 
 
-def accepted_with_position(spec: TableSpec, checked: DataFrame) -> DataFrame:
-    keys = [typed_name(k) for k in spec.key]
-    rest = [typed_name(c) for c in spec.column_names if c not in spec.key]
-    first = (
-        _valid(checked)
-        .groupBy(*keys)
-        .agg(F.min(F.struct(F.col(ROW), *[F.col(c) for c in rest])).alias("_first"))
-    )
-    out = {typed_name(k): F.col(typed_name(k)) for k in spec.key}
-    out.update({c: F.col(f"_first.{c}") for c in rest})
-    return first.select(
-        F.col(f"_first.{ROW}").alias(ROW),
-        *[out[typed_name(c)].alias(c) for c in spec.column_names],
-    )
+def accepted_rows(spec: TableSpec, checked: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The typed table: the first valid row per key, with typed columns under their own names."""
+    rows = _valid(checked).join(repeated, [typed_name(k) for k in spec.key], "left")
+    first = rows.where(F.col(WINNER).isNull() | (F.col(WINNER) == F.col(ROW)))
+    return first.select(*[F.col(typed_name(c)).alias(c) for c in spec.column_names])
 
 
-def all_codes(spec: TableSpec, checked: DataFrame) -> DataFrame:
-    """Every raw row with its complete, sorted list of distinct codes (`reasons`).
+def rejected_rows(spec: TableSpec, checked: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Rejected raw rows: `row_number`, the raw columns unchanged, `winner_row_number` and `reasons`.
 
-    `duplicate_key` goes only to valid rows that lose their key, so accepted rows are
-    exactly those with an empty list. Valid rows also carry `winner_row_number`, the
-    position of their key's first valid row (their own position when they win).
+    `reasons` is the sorted list of a row's distinct codes. `duplicate_key` goes only to valid
+    rows that lose their key; they also carry the position of the row that holds it.
     """
-    cols = [ROW, *spec.column_names, *[typed_name(c) for c in spec.column_names]]
     flagged = checked.where(F.size(CODES) > 0).select(
-        *cols, F.col(CODES), F.lit(None).cast("bigint").alias(WINNER)
+        ROW,
+        *spec.column_names,
+        F.lit(None).cast("bigint").alias(WINNER),
+        F.array_sort(F.array_distinct(CODES)).alias("reasons"),
     )
-    valid = with_winner(spec, checked).select(
-        *cols,
-        F.when(F.col(ROW) != F.col(WINNER), F.array(F.lit(DUPLICATE)))
-        .otherwise(F.array().cast("array<string>"))
-        .alias(CODES),
-        F.col(WINNER).cast("bigint").alias(WINNER),
+    lost = _valid(checked).join(repeated, [typed_name(k) for k in spec.key]).where(F.col(ROW) != F.col(WINNER))
+    return flagged.unionByName(
+        lost.select(ROW, *spec.column_names, F.col(WINNER).cast("bigint").alias(WINNER), F.array(F.lit(DUPLICATE)).alias("reasons"))
     )
-    both = flagged.unionByName(valid)
-    return both.withColumn("reasons", F.array_sort(F.array_distinct(F.col(CODES)))).drop(CODES)
-
-
-def rejected_rows(spec: TableSpec, checked: DataFrame) -> DataFrame:
-    """Rejected raw rows: `row_number`, the raw columns unchanged and `reasons`."""
-    coded = all_codes(spec, checked)
-    return coded.where(F.size("reasons") > 0).select(ROW, *spec.column_names, "reasons")
 
 
-def code_rows(coded: DataFrame, table_name: str, prefixes: tuple[str, ...]) -> DataFrame:
-    """One row per raw row and code with one of `prefixes`: table_name, row_number, code."""
+def code_rows(rejected: DataFrame, table_name: str, prefixes: tuple[str, ...]) -> DataFrame:
+    """One row per rejected row and code with one of `prefixes`: table_name, row_number, code."""
     return (
-        coded.select(F.col(ROW), F.explode("reasons").alias("code"))
+        rejected.select(F.col(ROW), F.explode("reasons").alias("code"))
         .where(F.split_part(F.col("code"), F.lit(":"), F.lit(1)).isin(*prefixes))
         .select(F.lit(table_name).alias("table_name"), F.col(ROW).cast("bigint").alias(ROW), "code")
     )

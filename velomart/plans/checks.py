@@ -4,7 +4,7 @@ These jobs show the load rules at work on the raw extracts: how each parser read
 column, which rows break which constraint, and what a refresh sets aside. All of them run
 over the whole of every extract and produce long-format results (one row per row and code),
 so they aggregate and filter like any other table. They take either a `Warehouse` (reading
-the coded rows a refresh wrote) or `LoadedTables` (deriving them lazily).
+the rows a refresh set aside) or `LoadedTables` (deriving them lazily).
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def _code_report(frames: list[DataFrame], with_reason: bool) -> DataFrame:
 
 def _codes(t, prefixes: tuple[str, ...], only_with_fk: bool = False) -> list[DataFrame]:
     return [
-        Q.code_rows(t.coded(s.name), s.name, prefixes)
+        Q.code_rows(t.rejected(s.name), s.name, prefixes)
         for s in LOAD_ORDER
         if t.exists(s.name) and (s.foreign_keys or not only_with_fk)
     ]
@@ -112,7 +112,7 @@ def check_foreign_key(t) -> DataFrame:
 def check_primary_key(t) -> DataFrame:
     """One row per valid raw row that loses its key to an earlier valid row."""
     frames = [
-        t.coded(s.name)
+        t.rejected(s.name)
         .where(F.array_contains("reasons", Q.DUPLICATE))
         .select(
             F.lit(s.name).alias("table_name"),
@@ -127,7 +127,7 @@ def check_primary_key(t) -> DataFrame:
 
 def split_rejects(t) -> DataFrame:
     """Rejected order lines with the raw values and every reason."""
-    return t.rejected("order_items")
+    return t.rejected("order_items").drop(Q.WINNER)
 
 
 def load_audit(t) -> DataFrame:

@@ -23,15 +23,6 @@ BATCH = "batch"
 INITIAL = "initial"
 
 
-def _valid_before_key_rule(coded: DataFrame) -> DataFrame:
-    """Rows that pass every rule except the primary-key rule."""
-    return coded.where((F.size("reasons") == 0) | (F.col("reasons") == F.array(F.lit(Q.DUPLICATE))))
-
-
-def _typed(name: str, df: DataFrame) -> list[F.Column]:
-    return [F.col(Q.typed_name(c)).alias(c) for c in spec(name).column_names]
-
-
 def latest_per_key(rows: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
     """One row per key: the greatest by `order` (a single grouped max with map-side combine)."""
     rest = [c for c in columns if c not in key]
@@ -46,7 +37,7 @@ def latest_per_key(rows: DataFrame, key: list[str], order: list[str], columns: l
 def orders_upsert_latest(t) -> DataFrame:
     """Each order's latest extracted version among rows passing every rule but the key rule."""
     s = spec("orders")
-    rows = _valid_before_key_rule(t.coded("orders")).select(ROW, *_typed("orders", None))
+    rows = t.valid("orders")
     return latest_per_key(rows, ["order_id"], ["extracted_at", ROW], s.column_names)
 
 
@@ -58,7 +49,7 @@ def order_lines_upsert_latest(t) -> DataFrame:
     load's.
     """
     s = spec("order_items")
-    rows = _valid_before_key_rule(t.coded("order_items")).select(ROW, *_typed("order_items", None))
+    rows = t.valid("order_items")
     return latest_per_key(rows, ["order_id", "item_id"], ["extracted_at", ROW], s.column_names)
 
 
@@ -96,7 +87,7 @@ def merge_latest(
 def order_versions(t) -> DataFrame:
     """Order rows that pass every rule but the key rule: one for each order and extract time."""
     columns = spec("orders").column_names
-    rows = _valid_before_key_rule(t.coded("orders")).select(ROW, *_typed("orders", None))
+    rows = t.valid("orders")
     return latest_per_key(rows, ["order_id", "extracted_at"], [ROW], columns)
 
 
@@ -154,11 +145,10 @@ class OrderBatches:
 
     def _checked(self) -> DataFrame:
         """Raw order rows with the non-key checks and their batch."""
-        coded = self.t.coded("orders")
-        return coded.select(
+        return self.t.checked("orders").select(
             ROW,
-            *_typed("orders", None),
-            F.col("reasons"),
+            *[F.col(Q.typed_name(c)).alias(c) for c in spec("orders").column_names],
+            Q.CODES,
             batch_key("t__extracted_at", self.initial_before).alias(BATCH),
         )
 
@@ -187,7 +177,7 @@ class OrderBatches:
                 .where(~F.col(BATCH).isin(*todo))
                 .select("order_id")
             )
-        valid = _valid_before_key_rule(rows).withColumn("_batch_no", order)
+        valid = rows.where(F.size(Q.CODES) == 0).withColumn("_batch_no", order)
         if stored_keys is not None:
             fresh = valid.join(stored_keys, "order_id", "left_anti")
         else:
@@ -206,13 +196,13 @@ class OrderBatches:
             .partitionBy(BATCH)
             .parquet(self.table_path)
         )
-        was_valid = (F.size("reasons") == 0) | (F.col("reasons") == F.array(F.lit(Q.DUPLICATE)))
+        lost = F.size(Q.CODES) == 0
         written = self.spark.read.parquet(self.table_path).where(F.col(BATCH).isin(*todo)).select(ROW)
         rejected = rows.join(written, ROW, "left_anti").select(
             ROW,
             *cols,
             BATCH,
-            F.when(was_valid, F.array(F.lit(Q.DUPLICATE))).otherwise(F.col("reasons")).alias("reasons"),
+            F.when(lost, F.array(F.lit(Q.DUPLICATE))).otherwise(F.array_sort(F.array_distinct(Q.CODES))).alias("reasons"),
         )
         (
             rejected.hint("rebalance", BATCH)

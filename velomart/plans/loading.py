@@ -7,10 +7,9 @@ written; reports built on it are single Spark plans that Catalyst prunes and opt
 to end.
 
 `refresh` is the production job: it rebuilds the nine typed tables parents-first (tables
-whose parents are all written load side by side), writes
-every checked row with its reasons once (which also cuts the lineage before children are
-checked), then writes the typed table and the quarantine table from that, and reports
-loaded and rejected counts per table. In abort mode a table with any rejected row is
+whose parents are all written load side by side), writes every row once with what the row and
+foreign-key checks say, then writes the typed table and the quarantine table straight from
+that, and reports loaded and rejected counts per table. In abort mode a table with any rejected row is
 written empty and its children are checked against what was actually written.
 """
 
@@ -53,8 +52,8 @@ def empty_typed(spark: SparkSession, s: TableSpec) -> DataFrame:
 class LoadedTables:
     """Typed tables derived lazily from the raw extracts in `raw_dir`.
 
-    Index by typed name (`tables["orders"]`) for accepted rows; `checked`, `rejected` and
-    `coded` give the rows behind them. A missing extract gives an empty table.
+    Index by typed name (`tables["orders"]`) for accepted rows; `checked`, `valid` and
+    `rejected` give the rows behind them. A missing extract gives an empty table.
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str):
@@ -79,31 +78,25 @@ class LoadedTables:
             if not self.exists(s.name):
                 self._accepted[s.name] = empty_typed(self.spark, s)
             else:
-                self._accepted[s.name] = Q.accepted_rows(s, self.checked(s.name))
+                checked = self.checked(s.name)
+                self._accepted[s.name] = Q.accepted_rows(s, checked, Q.repeated_keys(s, checked))
         return self._accepted[s.name]
 
     __getitem__ = table
 
-    def with_position(self, name: str) -> DataFrame:
-        """Accepted rows with their stored position in the raw extract."""
-        s = spec(name)
-        return Q.accepted_with_position(s, self.checked(s.name))
-
-    def coded(self, name: str) -> DataFrame:
-        s = spec(name)
-        return Q.all_codes(s, self.checked(s.name))
+    def valid(self, name: str) -> DataFrame:
+        return Q.valid_rows(spec(name), self.checked(name))
 
     def rejected(self, name: str) -> DataFrame:
-        s = spec(name)
-        return Q.rejected_rows(s, self.checked(s.name))
+        s, checked = spec(name), self.checked(name)
+        return Q.rejected_rows(s, checked, Q.repeated_keys(s, checked))
 
 
 class Warehouse:
     """Typed tables written by `refresh` under `target`, read back.
 
-    Offers the same interface as `LoadedTables`: accepted rows by table name, the coded
-    rows behind them (every raw row with its reasons), the rejected rows, and the raw
-    extracts.
+    Offers the same interface as `LoadedTables`: accepted rows by table name, the checked,
+    valid and rejected rows behind them, and the raw extracts.
     """
 
     def __init__(self, spark: SparkSession, target: str, raw_dir: str | None = None):
@@ -119,9 +112,12 @@ class Warehouse:
 
     __getitem__ = table
 
-    def coded(self, name: str) -> DataFrame:
+    def checked(self, name: str) -> DataFrame:
         return self.spark.read.parquet(checked_path(self.target, spec(name).name))
 
+    def valid(self, name: str) -> DataFrame:
+        return Q.valid_rows(spec(name), self.checked(name))
+
     def rejected(self, name: str) -> DataFrame:
         return self.spark.read.parquet(quarantine_path(self.target, spec(name).name))
 
@@ -138,8 +134,8 @@ def checked_path(target: str, name: str) -> str:
     return f"{target}/checked/{name}"
 
 
-def staging_path(target: str, name: str) -> str:
-    return f"{target}/staging/{name}"
+def repeated_path(target: str, name: str) -> str:
+    return f"{target}/repeated/{name}"
 
 
 @dataclass
@@ -162,11 +158,9 @@ def load_table(
 ) -> LoadResult:
     """Check one raw extract against the parents already written under `target` and write it.
 
-    Up to three passes over the extract's rows, each reading what the previous one wrote:
-    the row checks with their foreign-key joins (tables without foreign keys skip this
-    pass, their checks being a projection); the key rule, which adds `duplicate_key` and
-    the winner's position (counting accepted and rejected rows as it writes); and the
-    split into the typed table and the quarantine table.
+    The rows are written once with the outcome of the row and foreign-key checks, which cuts
+    the lineage. The keys that several of them hold, the quarantine table and the typed table
+    each come from one pass over that copy.
     """
     if not raw.exists(s.source):
         return _write_empty(spark, s, target, "skipped")
@@ -183,54 +177,44 @@ def _write_empty(spark: SparkSession, s: TableSpec, target: str, status: str, re
     """Leave the table empty, so that later tables can still load."""
     empty_typed(spark, s).write.mode("overwrite").parquet(table_path(target, s.name))
     _empty_quarantine(spark, s).write.mode("overwrite").parquet(quarantine_path(target, s.name))
-    _empty_coded(spark, s).write.mode("overwrite").parquet(checked_path(target, s.name))
+    _empty_checked(spark, s).write.mode("overwrite").parquet(checked_path(target, s.name))
     return LoadResult(s.name, status, 0, rejected)
 
 
 def _load_existing(spark: SparkSession, raw: RawTables, s: TableSpec, target: str, mode: str) -> LoadResult:
     written = Warehouse(spark, target)
     parents = {fk.parent: written.table(fk.parent) for fk in s.foreign_keys}
-    checked = Q.check_rows(s, raw.table(s.source), parents)
-    if s.foreign_keys:
-        # The key rule reads the checked rows twice; writing them once keeps the
-        # foreign-key joins from running twice and cuts the lineage.
-        checked.write.mode("overwrite").parquet(staging_path(target, s.name))
-        staged = spark.read.parquet(staging_path(target, s.name))
-    else:
-        staged = checked
-    obs = Observation(f"load_{s.name}")
-    coded = Q.all_codes(s, staged).observe(
-        obs,
-        F.count_if(F.size("reasons") == 0).alias("ok"),
-        F.count_if(F.size("reasons") > 0).alias("bad"),
-    )
-    coded.write.mode("overwrite").parquet(checked_path(target, s.name))
-    ok, bad = int(obs.get["ok"]), int(obs.get["bad"])
-    coded = written.coded(s.name)
-    rejected = coded.where(F.size("reasons") > 0).select(ROW, *s.column_names, "reasons")
-    rejected.write.mode("overwrite").parquet(quarantine_path(target, s.name))
+    Q.check_rows(s, raw.table(s.source), parents).write.mode("overwrite").parquet(checked_path(target, s.name))
+    checked = written.checked(s.name)
+    Q.repeated_keys(s, checked).write.mode("overwrite").parquet(repeated_path(target, s.name))
+    repeated = spark.read.parquet(repeated_path(target, s.name))
+    bad = _write_counted(Q.rejected_rows(s, checked, repeated), quarantine_path(target, s.name))
     if mode == ABORT and bad > 0:
         empty_typed(spark, s).write.mode("overwrite").parquet(table_path(target, s.name))
         return LoadResult(s.name, "aborted", 0, bad)
-    accepted = coded.where(F.size("reasons") == 0).select(
-        *[F.col(Q.typed_name(c)).alias(c) for c in s.column_names]
-    )
-    accepted.write.mode("overwrite").parquet(table_path(target, s.name))
+    ok = _write_counted(Q.accepted_rows(s, checked, repeated), table_path(target, s.name))
     return LoadResult(s.name, "loaded", ok, bad)
 
 
+def _write_counted(rows: DataFrame, path: str) -> int:
+    """Write the rows and return how many there were."""
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
 def _empty_quarantine(spark: SparkSession, s: TableSpec) -> DataFrame:
     fields = [T.StructField(ROW, T.LongType())]
     fields += [T.StructField(c.name, T.StringType()) for c in s.columns]
-    fields += [T.StructField("reasons", T.ArrayType(T.StringType()))]
+    fields += [T.StructField(Q.WINNER, T.LongType()), T.StructField("reasons", T.ArrayType(T.StringType()))]
     return spark.createDataFrame([], T.StructType(fields))
 
 
-def _empty_coded(spark: SparkSession, s: TableSpec) -> DataFrame:
+def _empty_checked(spark: SparkSession, s: TableSpec) -> DataFrame:
     fields = [T.StructField(ROW, T.LongType())]
     fields += [T.StructField(c.name, T.StringType()) for c in s.columns]
     fields += [T.StructField(Q.typed_name(f.name), f.dataType) for f in typed_schema(s).fields]
-    fields += [T.StructField(Q.WINNER, T.LongType()), T.StructField("reasons", T.ArrayType(T.StringType()))]
+    fields += [T.StructField(Q.CODES, T.ArrayType(T.StringType()))]
     return spark.createDataFrame([], T.StructType(fields))
 
 
@@ -294,8 +278,8 @@ def load_levels() -> list[list[TableSpec]]:
     return [levels[d] for d in sorted(levels)]
 
 
-#: Changes when the load rules do, so that tables written under older rules are not reused.
-RULES_VERSION = 2
+#: Changes when the load rules or the stored layout do, so that older tables are not reused.
+RULES_VERSION = 3
 _REFRESHING = threading.Lock()
 
 
