@@ -4,7 +4,9 @@ Each of several sketches of a text keeps the two smallest of its five-word windo
 hash of its own, repeats of a window being told apart by their number, in the order in which
 they stand in the text. Texts agree in a sketch only if they share both windows in the same
 order, which follows edit similarity more closely than plain min-hash. Texts that agree in any
-sketch are compared word by word.
+sketch are compared word by word: all with the first of them, then those that differ from it
+with the others. Where many differ, as when they only quote the same passage, they are first
+parted by the other sketches in which they agree.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from velomart.session import scratch_path
 SKETCHES = 16
 #: Share of the longer text's words that must align.
 SIMILARITY = 0.8
+#: Texts that agree in a sketch and are compared each with each; more are parted further.
+FEW = 64
 #: Bits of a window's rank that hold its position; the rest are hash.
 PLACE_BITS = 26
 
@@ -78,7 +82,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = [xxh3_128_digest(codes[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:])]
         flat = pa.array(sketches(codes, starts).reshape(-1).view("<i8"))
         values = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, SKETCHES, dtype=np.int32), flat)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.binary()), values], ["doc_id", "words", "sketches"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(np.diff(starts)), values], ["doc_id", "words", "size", "sketches"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +92,47 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(same))
 
 
+def _links(sketched: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """Pairs a < b of near copies that connect those among `sketched`, whose texts are in `docs`."""
+    spark = docs.sparkSession
+    each = F.posexplode("sketches").alias("sketch", "value")
+    members = sketched.select("doc_id", "size", each).select("doc_id", "size", "sketch", F.xxhash64("sketch", "value").alias("bucket"))
+    kind = "bucket long, sketch int, a long, size_a long, n long, b long, size_b long"
+    texts = waiting = found = None
+    for depth in range(SKETCHES + 1):
+        least = F.min(F.struct("doc_id", "size"))
+        centres = members.groupBy("bucket").agg(least["doc_id"].alias("a"), least["size"].alias("size_a"), F.count("*").alias("n")).filter("n > 1")
+        others = members.withColumnsRenamed({"doc_id": "b", "size": "size_b"}).join(centres, "bucket").filter("b > a")
+        others.select("bucket", "sketch", "a", "size_a", "n", "b", "size_b").write.parquet(f"{folder}/buckets-{depth}")
+        others = spark.read.schema(kind).parquet(f"{folder}/buckets-{depth}")
+        if texts is None:
+            involved = others.select(F.col("a").alias("doc_id")).union(others.select("b")).distinct()
+            docs.join(involved, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts")
+            texts = spark.read.schema("doc_id long, text string").parquet(f"{folder}/texts")
+        pairs = others.select("a", "b", "size_a", "size_b")
+        pairs = pairs if waiting is None else pairs.union(waiting)
+        # No alignment reaches SIMILARITY where the sizes are further apart.
+        pairs = pairs.filter(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")).select("a", "b").distinct()
+        a, b = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+        compared = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long")
+        compared.write.parquet(f"{folder}/links-{depth}")
+        links = spark.read.schema("a long, b long").parquet(f"{folder}/links-{depth}")
+        found = links if found is None else found.union(links)
+        if others.isEmpty():
+            break
+
+        marked = others.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left")
+        apart = marked.filter("linked is null")
+        few = apart.filter(F.col("n") <= FEW).select("bucket", F.col("b").alias("x"), F.col("size_b").alias("size_x"))
+        # Two that are both linked to the centre are connected already.
+        waiting = few.join(others.select("bucket", "b", "size_b"), "bucket").filter("b != x")
+        waiting = waiting.select(F.least("b", "x").alias("a"), F.greatest("b", "x").alias("b"), F.col("size_b").alias("size_a"), F.col("size_x").alias("size_b"))
+        many = apart.filter(F.col("n") > FEW).select("bucket", F.col("sketch").alias("last"), F.col("b").alias("doc_id"))
+        parted = many.join(sketched.select("doc_id", "size", "sketches"), "doc_id").select("doc_id", "size", "bucket", "last", each).filter("sketch > last")
+        members = parted.select("doc_id", "size", "sketch", F.xxhash64("bucket", "sketch", "value").alias("bucket"))
+    return found
+
+
 def near_copy_classes(docs: DataFrame, folder: str) -> DataFrame:
     """Group the documents of `docs` (doc_id, text) whose texts are copies or nearly so.
 
@@ -99,24 +144,13 @@ def near_copy_classes(docs: DataFrame, folder: str) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, words binary, sketches array<long>"
+    schema = "doc_id long, words binary, size long, sketches array<long>"
     docs.mapInArrow(_sketched, schema).write.parquet(f"{folder}/sketches")
     sketched = spark.read.schema(schema).parquet(f"{folder}/sketches")
 
     first = sketched.groupBy("words").agg(F.min("doc_id").alias("first_id"))
-    texts = sketched.join(first.select(F.col("first_id").alias("doc_id")), "doc_id").select("doc_id", F.posexplode("sketches").alias("sketch", "value"))
-    # Comparing all that agree in a sketch with the smallest id among them links any group of
-    # copies without listing its pairs.
-    centres = texts.groupBy("sketch", "value").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    pairs = texts.join(centres, ["sketch", "value"]).filter("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
-
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    docs.join(involved, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts")
-    involved = spark.read.schema("doc_id long, text string").parquet(f"{folder}/texts")
-    a, b = (involved.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    links = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long")
+    texts = sketched.join(first.withColumnRenamed("first_id", "doc_id"), ["doc_id", "words"]).dropDuplicates(["doc_id"])
+    links = _links(texts, docs, folder)
     found = components(links, f"{folder}/components")
 
     named = first.join(found, F.col("first_id") == F.col("node"), "left")
