@@ -26,12 +26,14 @@ class Rule:
 
 def phrase(words: str) -> bytes:
     """A pattern for words that stand consecutively; `a|b` in a word means either, `?` that it may lack."""
-    out = b""
+    out, begun = b"", False
     for word in words.split():
         optional, word = word.endswith("?"), word.rstrip("?").encode()
         choice = b"(?:" + b"|".join(map(re.escape, word.split(b"|"))) + b")"
-        choice = choice if not out else GAP + choice
+        # A word that may lack takes its gap along, so that what follows can open the phrase.
+        choice = GAP + choice if begun else choice + GAP if optional else choice
         out += b"(?:" + choice + b")?" if optional else choice
+        begun = begun or not optional
     return b"(?<![" + WORD + b"])" + out + b"(?![" + WORD + b"])"
 
 
