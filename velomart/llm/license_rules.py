@@ -59,7 +59,14 @@ FAMILIES = (
     ("ms-pl", "microsoft", ("microsoft public license", "microsoft reciprocal license"), ("1.0",)),
     ("odbl", "database", ("open database license", "open data commons open database license"), ("1.0",)),
     ("cc0", "cc0", ("creative? commons? cc0", "cc0 universal? public domain dedication"), ("1.0",)),
-    ("cc-by", "commons", tuple(f"creative commons attribution {x}".strip() for x in ("", "sharealike", "share alike", "noncommercial", "noncommercial sharealike", "noderivatives", "noderivs", "noncommercial noderivatives", "noncommercial noderivs")), ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    *((label, "commons", tuple(f"creative commons attribution {n}".strip() for n in names), ("1.0", "2.0", "2.5", "3.0", "4.0")) for label, names in (
+        ("cc-by", ("",)),
+        ("cc-by-sa", ("sharealike", "share alike")),
+        ("cc-by-nc", ("noncommercial",)),
+        ("cc-by-nd", ("noderivatives", "noderivs")),
+        ("cc-by-nc-sa", ("noncommercial sharealike", "noncommercial share alike")),
+        ("cc-by-nc-nd", ("noncommercial noderivatives", "noncommercial noderivs")),
+    )),
 )
 
 #: Phrases of licences without versions, and sentences from well-known licence texts.
@@ -96,6 +103,34 @@ PHRASES = (
 GRANTS = ("licensed under the|a", "released under the|a", "distributed under the|a", "available under the|a", "under the terms of the|a", "subject to the|a")
 
 
+#: Abbreviated names, with a version or without; the second group says enough only with one.
+SHORT = re.compile(
+    rb"(?<![" + WORD + rb"])(?:(cc0|cc[\s_-]+by(?:[\s_-]+(?:nc|nd|sa)(?![" + WORD + rb"]))*|[al]?gpl)|(apache|mpl|epl|cddl|cpl|eupl|osl|afl|artistic|bsl|ofl|psf|zpl|odbl))"
+    rb"(?:[\s,_-]*(?:version|v)?[\s._-]*([0-9](?:\.[0-9])?)(?![.]?[" + WORD + rb"]))?(?![" + WORD + rb"])"
+)
+#: An SPDX identifier, and the expression of identifiers that follows its tag.
+SPDX_NAME = rb"[0-9a-z]+(?:[.-][0-9a-z]+)*"
+SPDX = re.compile(rb"spdx-license-identifier:[ \t]*([(]*" + SPDX_NAME + rb"[+]?(?:[ \t()]+(?:and|or|with)[ \t()]+" + SPDX_NAME + rb"[+]?)*)")
+SPDX_PART = re.compile(rb"(with[ \t(]+)?([0-9a-z]+(?:[.-][0-9a-z]+)*?)(?:-only|-or-later)?(?![.-]?[0-9a-z])")
+VERSIONS = {label: versions for label, _, _, versions in FAMILIES}
+
+
+def short_names(raw: bytes) -> list[tuple[int, int, int, str]]:
+    """Abbreviations and SPDX identifiers in lower-cased text, as findings: priority, start, end, label."""
+    out = []
+    for m in SHORT.finditer(raw):
+        label, version = "-".join(re.split(r"[\s_-]+", (m[1] or m[2]).decode())), (m[3] or b"").decode()
+        if version in VERSIONS.get(label, ()):
+            out.append((0, *m.span(), f"{label}-{version}"))
+        elif m[1]:
+            out.append((0, *m.span(1), label))
+    for m in SPDX.finditer(raw) if b"spdx" in raw else ():
+        for part in SPDX_PART.finditer(raw, *m.span(1)):
+            if not part[1] and part[2] not in (b"and", b"or"):
+                out.append((-1, *part.span(2), part[2].decode()))
+    return out
+
+
 def build_rules() -> list[Rule]:
     """All rules: each name alone, with each version, and after each way to grant a licence."""
     rules = [Rule(label, priority, keyword.encode(), re.compile(phrase(words))) for label, priority, keyword, words in PHRASES]

@@ -16,7 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.license_rules import Rule, build_rules, phrase
+from velomart.llm.license_rules import Rule, build_rules, phrase, short_names
 from velomart.llm.words import lots
 
 #: Phrases that are always counted, wherever they stand, and their labels.
@@ -50,7 +50,7 @@ def scan(text: str) -> tuple:
     starts = letters.copy()
     starts[1:] &= ~letters[:-1]
     n_words = int(np.count_nonzero(starts))
-    places, found = [], []
+    places, found = [], short_names(raw)
     if b"license" in raw:
         places = [(m.start(), label) for label, pattern in base for m in pattern.finditer(raw)]
     for keyword, own in rules:
