@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velomart.llm import decontamination, digest_index, near_copies, packing, quality
 from velomart.session import scratch_path
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of id and text, which tells rows apart whose ids are null or repeated."""
+    return docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_row_key").alias("doc_id"), "text")
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model, fitted to `labels`, takes for bad."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -15,23 +25,29 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep one; rows that repeat its doc_id count as one."""
-    kept = digest_index.deduplicate_into_new_index(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of documents with equal texts, keep one, also where ids are null or repeated."""
+    kept = digest_index.deduplicate_into_new_index(docs).filter("kept")
+    name = lambda digest: F.concat_ws(" ", digest, F.col("doc_id").cast("string"))
+    named = docs.withColumn("_row_key", name(digest_index.text_digest()))
+    kept = kept.select(name(F.col("text_sha256")).alias("_row_key"))
+    return named.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose texts are nearly equal, keep the one with the smallest doc_id."""
-    classes = near_copies.near_copy_classes(docs, scratch_path(spark, "near-copies"))
-    kept = classes.filter("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = _keyed(docs)
+    classes = near_copies.near_copy_classes(_by_key(keyed), scratch_path(spark, "near-copies")).withColumnRenamed("doc_id", "_row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row_key"))
+    kept = keyed.select("doc_id", "_row_key").join(classes, "_row_key").groupBy("class_id").agg(first["_row_key"].alias("_row_key")).select("_row_key")
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of `benchmark`."""
-    found = decontamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found.select("doc_id").distinct().write.parquet(path := scratch_path(spark, "test-items"))
-    return docs.join(spark.read.schema("doc_id long").parquet(path), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    found = decontamination.find_items(_by_key(keyed), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found.select(F.col("doc_id").alias("_row_key")).distinct().write.parquet(path := scratch_path(spark, "test-items"))
+    return keyed.join(spark.read.schema("_row_key long").parquet(path), "_row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.session import scratch_path
@@ -35,16 +35,20 @@ def open_index(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> str:
     return name
 
 
+def text_digest() -> Column:
+    """SHA-256 of the column `text` without white space; null counts as empty."""
+    return F.sha2(F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "").cast("binary"), 256)
+
+
 def digests(docs: DataFrame) -> DataFrame:
     """Per row of `docs` (doc_id, text): its SHA-256 without white space and its length.
 
     A null text counts as empty.
     """
-    text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
-        F.sha2(F.translate(text, WHITE_SPACE, "").cast("binary"), 256).alias("text_sha256"),
-        F.char_length(text).alias("chars"),
+        text_digest().alias("text_sha256"),
+        F.char_length(F.coalesce("text", F.lit(""))).alias("chars"),
     )
 
 
