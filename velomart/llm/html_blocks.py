@@ -14,9 +14,14 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is no text.
-RAW = frozenset("script style template noscript iframe svg math object".split())
+RAW = frozenset("script style template iframe svg".split())
+#: Elements of formulas, which are read as text.
+MATH = frozenset(
+    "math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+    "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 #: Elements that stand in a line of text and don't end a block.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr noscript object q s samp small span strike strong sub sup time tt u var wbr".split()) | MATH
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements that a following one of the same kind closes, if they were left open.
 SIBLINGS = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
@@ -65,14 +70,16 @@ def blocks(page: str) -> list[Block]:
             elif tag == "br":
                 parts.append(" ")
             continue
+        if tag in RAW:
+            if not ends and not (tag == "svg" and attributes.endswith("/")):
+                end = re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE).search(page, at)
+                at = end.end() if end else len(page)
+            continue
         close()
         links = 0
         if ends:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             del stack[len(stack) if depth is None else depth :]
-        elif tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
             while stack and (stack[-1][0] == "p" or tag in SIBLINGS and stack[-1][0] == tag):
                 stack.pop()
