@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -18,21 +19,28 @@ from xxhash import xxh3_64_intdigest
 from velomart.llm.nn import Adam, sigmoid, started
 from velomart.llm.words import codes_of, lots, pieces_by
 
-#: Blank-separated pieces in a passage.
+#: Pieces in a passage: words, or parts of long ones.
 PASSAGE = 128
 #: Labelled documents that the model is fitted to, at most.
 TRAINING_DOCUMENTS = 6000
 EPOCHS, CODE, FEATURES = 40, 16, 12
-#: Characters counted in a piece, up to 15 of each kind.
+#: Pieces of text with the white space after them. None has more than 15 characters of a kind, so
+#: that four bits hold each count; characters of scripts without word blanks stand singly.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+PIECE = regex.compile(rf"(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,15}})\s{{0,15}}|\s{{1,15}}")
+#: Kinds of characters counted in a piece.
 KINDS = (str.isalpha, str.isupper, str.isdigit, "!?".__contains__, "#$%&*|<>{}[]\\^~@=_+".__contains__, ".,;:".__contains__, "\n".__contains__)
 
 
 def _counted(piece: str) -> list[int]:
-    """One code: a hash of the piece above, and below it four bits for each kind of character."""
-    code = xxh3_64_intdigest(piece) >> 32 << 32
-    for i, kind in enumerate(KINDS):
-        code |= min(15, sum(map(kind, piece))) << 4 * i
-    return [code]
+    """A code for each piece: a hash of it above, and below it four bits for each kind of character."""
+    out = []
+    for part in PIECE.findall(piece) or [""]:
+        code = xxh3_64_intdigest(part.rstrip()) >> 32 << 32
+        for i, kind in enumerate(KINDS):
+            code |= sum(map(kind, part)) << 4 * i
+        out.append(code)
+    return out
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
