@@ -34,7 +34,7 @@ def _once(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[count == 1], first[count == 1]
 
 
-def _rising(values: np.ndarray) -> np.ndarray:
+def rising(values: np.ndarray) -> np.ndarray:
     """Positions of a longest strictly rising subsequence."""
     if len(values) < 2 or (np.diff(values) > 0).all():
         return np.arange(len(values))
@@ -66,7 +66,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     near = np.abs(i - j) <= (1 - least) * longer
     order = np.argsort(i[near])
     i, j = i[near][order], j[near][order]
-    keep = _rising(j)
+    keep = rising(j)
     i, j = np.concatenate([[-1], i[keep], [len(a)]]), np.concatenate([[-1], j[keep], [len(b)]])
     matched = len(keep)
     for k in np.flatnonzero((np.diff(i) > 1) & (np.diff(j) > 1)):

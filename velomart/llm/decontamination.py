@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from velomart.llm.alignment import rising
 from velomart.llm.words import WINDOW, WORD, codes_of, lots, pieces_by, windows_of
 
 #: Share of an item's windows that a document must hold.
@@ -94,6 +95,25 @@ class Items:
         return np.repeat(at, n), np.repeat(lo - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
 
+def _in_order(found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest run of matches in the order of both texts, each word standing for one other only."""
+    found = sorted(found, key=lambda f: (f[0], -f[1]))
+    out: list[tuple[int, int]] = []
+    for i in rising(np.array([p for _, p in found])):
+        at, place = found[i]
+        if not out or at - out[-1][0] == place - out[-1][1] or min(at - out[-1][0], place - out[-1][1]) >= WINDOW:
+            out.append((at, place))
+    return out
+
+
+def _replaced(doc: np.ndarray, found: list[tuple[int, int]], items: Items) -> dict[int, set[int]]:
+    """What the document has for each number, unit and name of the item."""
+    put = defaultdict(set)
+    for p, d in {(p + k, d + k) for d, p in found for k in range(WINDOW) if items.slots[p + k]}:
+        put[int(items.values[p])].add(int(doc[d]))
+    return put
+
+
 def _occurrence(doc: np.ndarray, found: list[tuple[int, int]], items: Items, item: int) -> tuple[float, int, int, int] | None:
     """The best stretch of a document that holds an item: coverage, first word, slots, changed slots."""
     size = int(items.starts[item + 1] - items.starts[item])
@@ -105,14 +125,19 @@ def _occurrence(doc: np.ndarray, found: list[tuple[int, int]], items: Items, ite
             if not inside[found[lo][1]]:
                 del inside[found[lo][1]]
             lo += 1
-        coverage = len(inside) / int(items.windows[item])
-        if coverage >= COVERAGE and (best is None or coverage > best[0]):
-            pairs = {(p + k, d + k) for d, p in found[lo : hi + 1] for k in range(WINDOW) if items.slots[p + k]}
-            put = defaultdict(set)
-            for p, d in pairs:
-                put[int(items.values[p])].add(int(doc[d]))
-            if all(len(v) == 1 for v in put.values()):
-                best = coverage, found[lo][0], len(put), sum(v != {k} for k, v in put.items())
+        least = max(COVERAGE, best[0] + 1e-9 if best else 0)
+        if len(inside) < least * int(items.windows[item]):
+            continue
+        # A template that the item repeats matches in several places, of which one is right: that
+        # with the same words, or else that in the same order.
+        stretch = found[lo : hi + 1]
+        for choose in (list, lambda f: [(d, p) for d, p in f if (doc[d : d + WINDOW] == items.values[p : p + WINDOW]).all()], _in_order):
+            own = choose(stretch)
+            coverage = len({p for _, p in own}) / int(items.windows[item])
+            put = _replaced(doc, own, items) if coverage >= least else {}
+            if coverage >= least and all(len(v) == 1 for v in put.values()):
+                best = coverage, own[0][0], len(put), sum(v != {k} for k, v in put.items())
+                break
     return best
 
 
