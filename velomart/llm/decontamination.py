@@ -1,7 +1,8 @@
 """Find test items in a corpus, also those asked again with other numbers, names or units.
 
 Texts are turned into templates: numbers, units of measure and names become placeholders of
-their type. Five-word windows of the templates are looked up in those of the test items. Where
+their type. Five-word windows of the templates are looked up in those of the test items, and so
+are windows of the plain words, as a copy may have other capitals. Where
 a document holds enough of an item's windows close together, the words behind the placeholders
 are compared: a copy with other parameters replaces each of them in the same way throughout.
 """
@@ -69,6 +70,18 @@ def _windows(words: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return windows_of(words), filled[WINDOW:] - filled[:-WINDOW] >= 2 if len(words) >= WINDOW else np.zeros(0, bool)
 
 
+def _holding(slots: np.ndarray) -> np.ndarray:
+    """Which windows hold a placeholder."""
+    filled = np.concatenate([[0], np.cumsum(slots)])
+    return filled[WINDOW:] > filled[:-WINDOW] if len(slots) >= WINDOW else np.zeros(0, bool)
+
+
+def _equal(among: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash begins in sorted ones, and how often it is there."""
+    lo, hi = (np.searchsorted(among, hashes, side) for side in ("left", "right"))
+    return lo, hi - lo
+
+
 class Items:
     """The windows of a block of test items, sorted by hash."""
 
@@ -78,22 +91,48 @@ class Items:
         self.ids, self.values, self.slots, self.starts = [i for i, _ in rows], codes & ~FLAGS, slots, starts
         hashes, tells = _windows(words, slots)
         item = np.repeat(np.arange(len(rows)), np.diff(starts))[: len(hashes)]
-        inside = tells & (np.arange(len(hashes)) + WINDOW <= starts[item + 1])
-        at = np.flatnonzero(inside)
-        order = np.argsort(hashes[at], kind="stable")
-        self.hashes, self.places, self.items = hashes[at][order], at[order], item[at][order]
-        self.windows = np.bincount(item[at], minlength=len(rows))
+        inside = np.arange(len(hashes)) + WINDOW <= starts[item + 1]
+        telling = np.bincount(item[inside & tells], minlength=len(rows))
+        # An item of placeholders alone is looked for by its plain words only.
+        at, plain = np.flatnonzero(inside & tells), np.flatnonzero(inside & (tells | (telling[item] == 0)))
+        self.windows = np.bincount(item[plain], minlength=len(rows))
+        plain = plain[_holding(slots)[plain]]
+        hashes, at = np.concatenate([hashes[at], windows_of(self.values)[plain]]), np.concatenate([at, plain])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places, self.items = hashes[order], at[order], item[at][order]
+        self.short = {}
+        for size in range(1, WINDOW):
+            own = np.flatnonzero(np.diff(starts) == size)
+            if len(own):
+                phrases = windows_of(self.values, size)[starts[own]]
+                order = np.argsort(phrases, kind="stable")
+                self.short[size] = phrases[order], own[order]
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.hashes >> np.uint64(42)] = True
 
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in `words` whose window is an item's, and the item windows they equal."""
-        hashes = windows_of(words)
+    def find(self, words: np.ndarray, values: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions whose window of template or plain words is an item's, and the item windows they equal."""
+        hashes, plain = windows_of(words), windows_of(values)
         at = np.flatnonzero(self.seen[hashes >> np.uint64(42)])
-        lo, hi = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
-        n = hi - lo
+        other = np.flatnonzero(self.seen[plain >> np.uint64(42)] & _holding(slots))
+        at, hashes = np.concatenate([at, other]), np.concatenate([hashes[at], plain[other]])
+        order = np.argsort(at, kind="stable")
+        at, (lo, n) = at[order], _equal(self.hashes, hashes[order])
         return np.repeat(at, n), np.repeat(lo - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
+    def find_short(self, values: np.ndarray, starts: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """Where texts first hold items shorter than a window: text and item, position and size."""
+        out: dict[tuple[int, int], tuple[int, int]] = {}
+        for size, (phrases, items) in self.short.items():
+            lo, n = _equal(phrases, windows_of(values, size))
+            at = np.flatnonzero(n)
+            doc = np.searchsorted(starts, at, "right") - 1
+            whole = at + size <= starts[doc + 1]
+            for d, a in zip(doc[whole].tolist(), at[whole].tolist()):
+                for item in items[lo[a] : lo[a] + n[a]].tolist():
+                    out.setdefault((d, item), (a, size))
+        return out
+
 
 def _in_order(found: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of matches in the order of both texts, each word standing for one other only."""
@@ -147,7 +186,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     One row per document and item found there: doc_id, item_id, coverage (share of the item's
     windows), first_word (where it begins), slots (different numbers, units and names in the
     item) and changed_slots (those that the document replaces). A null or empty text holds
-    nothing, and an item of fewer than five words, or of placeholders alone, is not looked for.
+    nothing. An item of fewer than five words is looked for as a whole phrase, and one of
+    placeholders alone by its own words; capitals don't count in either.
     Repeated rows are each reported; other columns are ignored. Items are few beside documents:
     the pass over the documents is repeated for each ITEM_WORDS_AT_ONCE words of items.
     """
@@ -169,8 +209,8 @@ def _search(sent):
         items = Items(sent.value)
         for batch in lots(batches, "text"):
             codes, starts = codes_of(batch.column("text"), pieces_by(_coded))
-            words, _ = templates(codes, starts)
-            at, window = items.find(words)
+            (words, slots), values = templates(codes, starts), codes & ~FLAGS
+            at, window = items.find(words, values, slots)
             doc = np.searchsorted(starts, at, "right") - 1
             whole = at + WINDOW <= starts[doc + 1]
             groups = defaultdict(list)
@@ -178,8 +218,11 @@ def _search(sent):
                 groups[d, i].append((a, w))
             ids, rows = batch.column("doc_id"), []
             for (d, i), found in groups.items():
-                if len(found) >= COVERAGE * items.windows[i] and (best := _occurrence(codes & ~FLAGS, found, items, i)):
+                if len(found) >= COVERAGE * items.windows[i] and (best := _occurrence(values, found, items, i)):
                     rows.append((ids[d].as_py(), items.ids[i], best[0], best[1] - int(starts[d]), *best[2:]))
+            for (d, i), (a, size) in items.find_short(values, starts).items():
+                own = items.slots[items.starts[i] : items.starts[i + 1]]
+                rows.append((ids[d].as_py(), items.ids[i], 1.0, a - int(starts[d]), len(set(values[a : a + size][own].tolist())), 0))
             columns = list(zip(*rows)) or [()] * 6
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "coverage", "first_word", "slots", "changed_slots"])
