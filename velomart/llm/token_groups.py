@@ -32,6 +32,8 @@ from velomart.session import scratch_path
 
 #: A tokens that one row of the state vector passes; longer texts take several rows.
 STRETCH = 256
+#: Bytes of text worked on at once; arrays over tokens take some hundred times as much.
+BYTES_AT_ONCE = 1 << 20
 #: An id pair as one number: the A id times this, plus the B id.
 B_IDS = 1 << 20
 
@@ -225,7 +227,7 @@ def token_groups(docs: DataFrame, byte_level: str, sentence_piece: str) -> DataF
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coders(byte_level, sentence_piece)
-        for batch in lots(batches, "text"):
+        for batch in lots(batches, "text", at_once=BYTES_AT_ONCE):
             a, b = coded(batch.column("text"), coder)
             groups, _, _ = merged(a, b)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(written(a, b, groups, coder.shown), pa.string())], ["doc_id", "groups"])
@@ -249,7 +251,7 @@ def linked_tokens(docs: DataFrame, byte_level: str, sentence_piece: str, folder:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, task = coders(byte_level, sentence_piece), TaskContext.get().partitionId()
-        for n, batch in enumerate(lots(batches, "text")):
+        for n, batch in enumerate(lots(batches, "text", at_once=BYTES_AT_ONCE)):
             a, b = coded(batch.column("text"), coder)
             groups, *met = merged(a, b)
             text, pair, times = links(a, b, groups, *met)

@@ -46,11 +46,11 @@ def pieces_by(make: Callable[[str], list[int]]) -> Pieces:
     return Pieces(make)
 
 
-def lots(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+def lots(batches: Iterator[pa.RecordBatch], *columns: str, at_once: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded text, so that arrays over words stay small; none is empty."""
     for batch in batches:
         sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
-        edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // BYTES_AT_ONCE)) + 1).tolist(), len(batch)]
+        edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // at_once)) + 1).tolist(), len(batch)]
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
 
