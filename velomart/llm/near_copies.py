@@ -3,10 +3,15 @@
 Each of several sketches of a text keeps the two smallest of its five-word windows under a
 hash of its own, repeats of a window being told apart by their number, in the order in which
 they stand in the text. Texts agree in a sketch only if they share both windows in the same
-order, which follows edit similarity more closely than plain min-hash. Texts that agree in any
-sketch are compared word by word: all with the first of them, then those that differ from it
-with the others. Where many differ, as when they only quote the same passage, they are first
-parted by the other sketches in which they agree.
+order, which follows edit similarity more closely than plain min-hash.
+
+Texts that agree in a sketch form a bucket, and all are aligned with its smallest id. A few
+sketches connect most copies. All sketches are then looked at, but only in buckets that still
+hold texts of different groups. Where such texts are unlike the smallest id, as when they merely
+quote the same passage, the bucket is split into finer ones, by length and by the sketches that
+follow, and they are aligned with the smallest id there. So each text meets a fixed number of
+others for each sketch, however many share it, and large groups of copies cost no more than small
+ones.
 """
 
 from __future__ import annotations
@@ -24,13 +29,13 @@ from velomart.llm.components import components
 from velomart.llm.words import WINDOW, codes_of, lots, mix, pieces_by, plain_words, windows_of
 from velomart.session import scratch_path
 
-#: Sketches of a text. Two texts with four fifths of their windows in common agree in a given
-#: sketch with a chance of 0.64, and in none of 16 with one of 8 in 100 million.
-SKETCHES = 16
+#: Sketches of a text. Edits scattered over a fifth of the words leave few windows whole: two such
+#: texts agree in a given sketch with a chance of about 0.05, and in one or more of 48 with 0.9.
+SKETCHES = 48
+#: Sketches that are looked at first. Copies with few edits nearly always agree in one of them.
+FIRST = 4
 #: Share of the longer text's words that must align.
 SIMILARITY = 0.8
-#: Texts that agree in a sketch and are compared each with each; more are parted further.
-FEW = 64
 #: Bits of a window's rank that hold its position; the rest are hash.
 PLACE_BITS = 26
 
@@ -92,45 +97,56 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(same))
 
 
-def _links(sketched: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
-    """Pairs a < b of near copies that connect those among `sketched`, whose texts are in `docs`."""
+def _finer(met: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Split the buckets of `met` by length, and by the next one, two and three sketches."""
+    after = [F.get("sketches", (F.col("sketch") + i) % SKETCHES) for i in (1, 2, 3)]
+    # Bounds between lengths differ from sketch to sketch, so that no two similar texts are always parted.
+    length = F.floor(F.log(1 / SIMILARITY, F.col("size") + 1) + F.col("sketch") / SKETCHES)
+    ways = F.array(F.xxhash64("bucket", F.lit("length"), length), *(F.xxhash64("bucket", *after[: i + 1]) for i in range(3)))
+    return met.select("bucket", "sketch", "doc_id").join(sketched, "doc_id").select("doc_id", "size", "sketch", F.explode(ways).alias("bucket"))
+
+
+def _groups(sketched: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """Per text of `sketched` that has near copies its group's smallest id: node, component.
+
+    The texts are in `docs`.
+    """
     spark = docs.sparkSession
-    each = F.posexplode("sketches").alias("sketch", "value")
-    members = sketched.select("doc_id", "size", each).select("doc_id", "size", "sketch", F.xxhash64("sketch", "value").alias("bucket"))
-    kind = "bucket long, sketch int, a long, size_a long, n long, b long, size_b long"
-    texts = waiting = found = None
-    for depth in range(SKETCHES + 1):
-        least = F.min(F.struct("doc_id", "size"))
-        centres = members.groupBy("bucket").agg(least["doc_id"].alias("a"), least["size"].alias("size_a"), F.count("*").alias("n")).filter("n > 1")
-        others = members.withColumnsRenamed({"doc_id": "b", "size": "size_b"}).join(centres, "bucket").filter("b > a")
-        others.select("bucket", "sketch", "a", "size_a", "n", "b", "size_b").write.parquet(f"{folder}/buckets-{depth}")
-        others = spark.read.schema(kind).parquet(f"{folder}/buckets-{depth}")
-        if texts is None:
-            involved = others.select(F.col("a").alias("doc_id")).union(others.select("b")).distinct()
-            docs.join(involved, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts")
-            texts = spark.read.schema("doc_id long, text string").parquet(f"{folder}/texts")
-        pairs = others.select("a", "b", "size_a", "size_b")
-        pairs = pairs if waiting is None else pairs.union(waiting)
+    met = tried = links = groups = None
+    for step in ("first", "all", "finer"):
+        if step == "finer":
+            members = _finer(met, sketched)
+        else:
+            looked_at = F.slice("sketches", 1, FIRST) if step == "first" else F.col("sketches")
+            members = sketched.select("doc_id", "size", F.posexplode(looked_at).alias("sketch", "value"))
+            members = members.select("doc_id", "size", "sketch", F.xxhash64("sketch", "value").alias("bucket"))
+        if groups is None:
+            members = members.withColumn("group", F.col("doc_id"))
+        else:
+            members = members.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id")).drop("node", "component")
+        least = F.min(F.struct("doc_id", "size", "group"))
+        centres = members.groupBy("bucket").agg(least.alias("centre"), F.min("group").alias("low"), F.max("group").alias("high"))
+        members.join(centres.filter("low < high").select("bucket", "centre"), "bucket").write.parquet(f"{folder}/{step}-buckets")
+        met = spark.read.schema("bucket long, doc_id long, size long, sketch int, group long, centre struct<doc_id:long,size:long,group:long>").parquet(f"{folder}/{step}-buckets")
+
         # No alignment reaches SIMILARITY where the sizes are further apart.
-        pairs = pairs.filter(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")).select("a", "b").distinct()
+        alike = F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size")
+        pairs = met.filter(alike & (F.col("group") != F.col("centre.group"))).select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+        pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
+        pairs.write.parquet(f"{folder}/{step}-pairs")
+        pairs = spark.read.schema("a long, b long").parquet(f"{folder}/{step}-pairs")
+        tried = pairs if tried is None else tried.union(pairs)
+
+        pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().write.parquet(f"{folder}/{step}-involved")
+        docs.join(spark.read.schema("doc_id long").parquet(f"{folder}/{step}-involved"), "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/{step}-texts")
+        texts = spark.read.schema("doc_id long, text string").parquet(f"{folder}/{step}-texts")
         a, b = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         compared = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long")
-        compared.write.parquet(f"{folder}/links-{depth}")
-        links = spark.read.schema("a long, b long").parquet(f"{folder}/links-{depth}")
-        found = links if found is None else found.union(links)
-        if others.isEmpty():
-            break
-
-        marked = others.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left")
-        apart = marked.filter("linked is null")
-        few = apart.filter(F.col("n") <= FEW).select("bucket", F.col("b").alias("x"), F.col("size_b").alias("size_x"))
-        # Two that are both linked to the centre are connected already.
-        waiting = few.join(others.select("bucket", "b", "size_b"), "bucket").filter("b != x")
-        waiting = waiting.select(F.least("b", "x").alias("a"), F.greatest("b", "x").alias("b"), F.col("size_b").alias("size_a"), F.col("size_x").alias("size_b"))
-        many = apart.filter(F.col("n") > FEW).select("bucket", F.col("sketch").alias("last"), F.col("b").alias("doc_id"))
-        parted = many.join(sketched.select("doc_id", "size", "sketches"), "doc_id").select("doc_id", "size", "bucket", "last", each).filter("sketch > last")
-        members = parted.select("doc_id", "size", "sketch", F.xxhash64("bucket", "sketch", "value").alias("bucket"))
-    return found
+        compared.write.parquet(f"{folder}/{step}-links")
+        found = spark.read.schema("a long, b long").parquet(f"{folder}/{step}-links")
+        links = found if links is None else links.union(found)
+        groups = components(links, f"{folder}/{step}-groups")
+    return groups
 
 
 def near_copy_classes(docs: DataFrame, folder: str) -> DataFrame:
@@ -150,8 +166,7 @@ def near_copy_classes(docs: DataFrame, folder: str) -> DataFrame:
 
     first = sketched.groupBy("words").agg(F.min("doc_id").alias("first_id"))
     texts = sketched.join(first.withColumnRenamed("first_id", "doc_id"), ["doc_id", "words"]).dropDuplicates(["doc_id"])
-    links = _links(texts, docs, folder)
-    found = components(links, f"{folder}/components")
+    found = _groups(texts, docs, folder)
 
     named = first.join(found, F.col("first_id") == F.col("node"), "left")
     classes = named.select("words", F.coalesce("component", "first_id").alias("class_id"))
