@@ -97,8 +97,23 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(same))
 
 
-def _finer(met: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Split the buckets of `met` by length, and by the next one, two and three sketches."""
+def _members(sketched: DataFrame, first: int) -> DataFrame:
+    """The buckets of each text in its `first` sketches."""
+    members = sketched.select("doc_id", "size", F.posexplode(F.slice("sketches", 1, first)).alias("sketch", "value"))
+    return members.select("doc_id", "size", "sketch", F.xxhash64("sketch", "value").alias("bucket"))
+
+
+def _in_groups(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """`members` with the group that each text is in so far, which is at first its own."""
+    if groups is None:
+        return members.withColumn("group", F.col("doc_id"))
+    return members.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id")).drop("node", "component")
+
+
+def _finer(members: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Split the buckets that hold several groups by length, and by the next one, two and three sketches."""
+    mixed = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    met = members.join(mixed, "bucket", "left_semi")
     after = [F.get("sketches", (F.col("sketch") + i) % SKETCHES) for i in (1, 2, 3)]
     # Bounds between lengths differ from sketch to sketch, so that no two similar texts are always parted.
     length = F.floor(F.log(1 / SIMILARITY, F.col("size") + 1) + F.col("sketch") / SKETCHES)
@@ -112,22 +127,14 @@ def _groups(sketched: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     The texts are in `docs`.
     """
     spark = docs.sparkSession
-    met = tried = links = groups = None
+    tried = links = groups = None
     for step in ("first", "all", "finer"):
+        members = _in_groups(_members(sketched, FIRST if step == "first" else SKETCHES), groups)
         if step == "finer":
-            members = _finer(met, sketched)
-        else:
-            looked_at = F.slice("sketches", 1, FIRST) if step == "first" else F.col("sketches")
-            members = sketched.select("doc_id", "size", F.posexplode(looked_at).alias("sketch", "value"))
-            members = members.select("doc_id", "size", "sketch", F.xxhash64("sketch", "value").alias("bucket"))
-        if groups is None:
-            members = members.withColumn("group", F.col("doc_id"))
-        else:
-            members = members.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id")).drop("node", "component")
+            members = _in_groups(_finer(members, sketched), groups)
         least = F.min(F.struct("doc_id", "size", "group"))
         centres = members.groupBy("bucket").agg(least.alias("centre"), F.min("group").alias("low"), F.max("group").alias("high"))
-        members.join(centres.filter("low < high").select("bucket", "centre"), "bucket").write.parquet(f"{folder}/{step}-buckets")
-        met = spark.read.schema("bucket long, doc_id long, size long, sketch int, group long, centre struct<doc_id:long,size:long,group:long>").parquet(f"{folder}/{step}-buckets")
+        met = members.join(centres.filter("low < high").select("bucket", "centre"), "bucket")
 
         # No alignment reaches SIMILARITY where the sizes are further apart.
         alike = F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size")
