@@ -16,11 +16,13 @@ from velomart.plans import (
     checks,
     customers,
     exports,
+    history,
     increments,
     inventory,
     relational,
     reports,
     sales,
+    samples,
     staff,
 )
 from velomart.plans.loading import ABORT, QUARANTINE, LoadedTables, Warehouse, refresh, table_path, warehouse
@@ -372,6 +374,23 @@ def order_version_history(spark, raw_dir, table: str | None = None):
     return increments.merge_history(spark, table or scratch_path(spark, "order-history"), rows)
 
 
+def sales_as_of(spark, raw_dir):
+    return history.sales_as_of(tables(spark, raw_dir))
+
+
+def time_to_next_order(spark, raw_dir):
+    return customers.time_to_next_order(tables(spark, raw_dir))
+
+
+def unusual_sales_days(spark, raw_dir):
+    return sales.unusual_sales_days(tables(spark, raw_dir))
+
+
+def consistent_sample(spark, raw_dir):
+    """Write a tenth of the customers with all that belongs to them as typed tables; return the keys."""
+    return samples.consistent_sample(tables(spark, raw_dir), scratch_path(spark, "sample"))
+
+
 def sales_mart(spark, raw_dir):
     """Write the wide sales table, a row per order line, and return it."""
     path = scratch_path(spark, "sales-mart")

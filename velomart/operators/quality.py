@@ -48,6 +48,8 @@ CODES = "codes"
 WINNER = "winner_row_number"
 DUPLICATE = "duplicate_key"
 TYPED_PREFIX = "t__"
+#: Marks the rows whose codes `recheck_references` may have changed.
+RECHECKED = "rechecked"
 # Number of join keys rows without a reference are spread over in foreign-key joins.
 NULL_SPREAD = 1024
 
@@ -145,6 +147,18 @@ def align_columns(spec: TableSpec, raw: DataFrame) -> DataFrame:
     return raw.select(F.col(ROW), *cols)
 
 
+def _reference_key(ref: Column) -> Column:
+    """The join key of a foreign-key value.
+
+    Rows without a reference would all hash to one shuffle partition; their join key is spread
+    over NULL_SPREAD values flagged so that they never match a parent.
+    """
+    return F.struct(
+        ref.isNull().alias("missing"),
+        F.coalesce(ref, F.pmod(F.hash(F.col(ROW)), F.lit(NULL_SPREAD)).cast("bigint")).alias("k"),
+    )
+
+
 def check_rows(
     spec: TableSpec,
     raw: DataFrame,
@@ -170,12 +184,7 @@ def check_rows(
     for fk in spec.foreign_keys if parents is not None else ():
         marker = f"_has_{fk.column}"
         ref = F.col(typed_name(fk.column))
-        # Rows without a reference would all hash to one shuffle partition; their join key
-        # is spread over NULL_SPREAD values flagged so that they never match a parent.
-        child_key = F.struct(
-            ref.isNull().alias("missing"),
-            F.coalesce(ref, F.pmod(F.hash(F.col(ROW)), F.lit(NULL_SPREAD)).cast("bigint")).alias("k"),
-        )
+        child_key = _reference_key(ref)
         parent_keys = parents[fk.parent].select(
             F.struct(F.lit(False).alias("missing"), F.col(fk.parent_column).cast("bigint").alias("k")).alias(
                 f"_pk_{fk.column}"
@@ -194,6 +203,22 @@ def check_rows(
     return df.select(*keep, codes.alias(CODES))
 
 
+def recheck_references(spec: TableSpec, checked: DataFrame, moved: Mapping[str, DataFrame]) -> DataFrame:
+    """Checked rows with their codes brought up to date after parents gained or lost rows.
+
+    `moved` maps each foreign-key column concerned to its parent's changed keys: key, and gone,
+    which tells lost from new ones. Rows that refer to one of them are marked in `rechecked`.
+    """
+    df = checked.withColumn(RECHECKED, F.lit(False))
+    for column, keys in moved.items():
+        gone, code = f"_gone_{column}", F.lit(f"fk:{column}")
+        keys = keys.select(F.struct(F.lit(False).alias("missing"), F.col("key").alias("k")).alias("_moved"), F.col("gone").alias(gone))
+        df = df.join(keys, _reference_key(F.col(typed_name(column))) == F.col("_moved"), "left")
+        codes = F.when(F.col(gone), F.array_union(CODES, F.array(code))).when(~F.col(gone), F.array_remove(CODES, code)).otherwise(F.col(CODES))
+        df = df.withColumn(CODES, codes).withColumn(RECHECKED, F.col(RECHECKED) | F.col(gone).isNotNull()).drop("_moved", gone)
+    return df
+
+
 def _valid(checked: DataFrame) -> DataFrame:
     return checked.where(F.size(CODES) == 0)
 

@@ -132,8 +132,11 @@ def _local_codes(s: TableSpec) -> list[str]:
     return out
 
 
-def _table_ctes(s: TableSpec, p: str = "", parents: str = "l_") -> str:
-    """CTEs for one table; `p` prefixes their names, `parents` names the parent tables."""
+def _table_ctes(s: TableSpec, p: str = "", parents: str = "l_", source: str | None = None) -> str:
+    """CTEs for one table; `p` prefixes their names, `parents` names the parent tables.
+
+    `source` takes the place of the raw extract.
+    """
     cols = ", ".join(f'"{c}"' for c in s.column_names)
     typed = ", ".join(f"{_typed(s, c)} AS t_{c}" for c in s.column_names)
     local = ", ".join(_local_codes(s)) or "NULL"
@@ -151,7 +154,7 @@ def _table_ctes(s: TableSpec, p: str = "", parents: str = "l_") -> str:
     acc_cols = ", ".join(f"t_{c} AS {c}" for c in s.column_names)
     return f"""
 {p}x_{n} AS (
-  SELECT row_number() OVER () AS row_number, {cols} FROM {s.source}
+  SELECT row_number() OVER () AS row_number, {cols} FROM {source or s.source}
 ),
 {p}t_{n} AS (
   SELECT row_number, {cols}, {typed} FROM {p}x_{n}
@@ -177,6 +180,11 @@ def _table_ctes(s: TableSpec, p: str = "", parents: str = "l_") -> str:
 LOADED_TABLES_SQL = "WITH " + ",".join(_table_ctes(s) for s in LOAD_ORDER)
 
 
+def loaded_from(prefix: str, sources: dict[str, str]) -> str:
+    """The load-rule CTEs with `prefix` before their names, some raw extracts replaced by `sources`."""
+    return ",".join(_table_ctes(s, prefix, f"{prefix}l_", sources.get(s.source)) for s in LOAD_ORDER)
+
+
 def with_loaded(select: str) -> str:
     """A query over the load-rule CTEs."""
     return LOADED_TABLES_SQL + "\n" + select
@@ -585,6 +593,60 @@ ORDERS_UPSERT_LATEST_SQL = with_loaded(
     "WHERE len(reasons) = 0 OR reasons = ['duplicate_key']) WHERE k = 1"
 )
 
+SALES_AS_OF_SQL = with_loaded(
+    """, months AS (
+  SELECT DISTINCT CAST(date_trunc('month', extracted_at) + INTERVAL 1 MONTH AS DATE) AS as_of
+  FROM (SELECT extracted_at FROM shop_orders UNION ALL SELECT extracted_at FROM order_lines) WHERE extracted_at IS NOT NULL
+), o AS (
+  SELECT as_of, t_order_id, t_store_id, t_order_status, row_number() OVER (
+    PARTITION BY as_of, t_order_id ORDER BY t_extracted_at DESC, row_number DESC) AS k
+  FROM c_orders JOIN months ON t_extracted_at < as_of WHERE len(reasons) = 0 OR reasons = ['duplicate_key']
+), i AS (
+  SELECT as_of, t_order_id, t_quantity AS quantity, t_list_price AS list_price, t_discount AS discount, row_number() OVER (
+    PARTITION BY as_of, t_order_id, t_item_id ORDER BY t_extracted_at DESC, row_number DESC) AS k
+  FROM c_order_items JOIN months ON t_extracted_at < as_of WHERE len(reasons) = 0 OR reasons = ['duplicate_key']
+)
+SELECT o.as_of, t_store_id AS store_id, t_order_status AS order_status, count(*) AS lines, """
+    + f"CAST(coalesce(sum({_net('i')}), 0) AS {NET38}) AS net_sales "
+    "FROM i JOIN o ON i.as_of = o.as_of AND i.t_order_id = o.t_order_id WHERE i.k = 1 AND o.k = 1 GROUP BY ALL"
+)
+
+TIME_TO_NEXT_ORDER_SQL = with_loaded(
+    """, days AS (
+  SELECT DISTINCT customer_id, order_date FROM l_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), waits AS (
+  SELECT order_date, (SELECT min(n.order_date) FROM days n WHERE n.customer_id = d.customer_id AND n.order_date > d.order_date) AS next FROM days d
+), lengths AS (
+  SELECT coalesce(next, (SELECT max(order_date) FROM days)) - order_date AS days, next IS NOT NULL AS ended FROM waits
+), risks AS (
+  SELECT r.days, (SELECT count(*) FROM lengths l WHERE l.days >= r.days) AS at_risk, r.returned
+  FROM (SELECT days, count(*) AS returned FROM lengths WHERE ended GROUP BY days) r
+)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
+  (SELECT product(1 - s.returned / s.at_risk) FROM risks s WHERE s.days <= r.days) AS still_waiting FROM risks r"""
+)
+
+UNUSUAL_SALES_DAYS_SQL = with_loaded(
+    """, known AS (
+  SELECT store_id, order_date FROM l_orders WHERE store_id IS NOT NULL AND order_date IS NOT NULL
+), every AS (
+  SELECT store_id, CAST(unnest(generate_series(CAST(min(order_date) AS TIMESTAMP), CAST((SELECT max(order_date) FROM known) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM known GROUP BY store_id
+), days AS (
+  SELECT e.store_id, e.day, count(k.store_id) AS orders FROM every e
+  LEFT JOIN known k ON k.store_id = e.store_id AND k.order_date = e.day GROUP BY ALL
+), near AS (
+  SELECT d.store_id, d.day, d.orders, n.orders AS other FROM days d
+  JOIN days n ON n.store_id = d.store_id AND abs(n.day - d.day) <= 42 AND (n.day - d.day) % 7 = 0
+), usual AS (
+  SELECT *, median(other) OVER (PARTITION BY store_id, day) AS usual_orders FROM near
+), spreads AS (
+  SELECT store_id, day, orders, usual_orders, median(abs(other - usual_orders)) AS spread FROM usual GROUP BY ALL
+)
+SELECT store_id, day, orders, usual_orders, abs(orders - usual_orders) / spread AS distance
+FROM spreads WHERE spread > 0 AND abs(orders - usual_orders) > 5 * spread"""
+)
+
 ORDER_LINES_UPSERT_LATEST_SQL = with_loaded(
     f"SELECT {_LINE_COLS} FROM (SELECT {_typed_cols(_LINE_COLS)}, row_number() OVER (PARTITION BY t_order_id, t_item_id "
     "ORDER BY t_extracted_at DESC, row_number DESC) AS k FROM c_order_items "
@@ -799,6 +861,9 @@ def oracle_sql() -> dict[str, str]:
         "out_of_stock_in_demand": OUT_OF_STOCK_IN_DEMAND_SQL,
         "stock_cover_days": STOCK_COVER_DAYS_SQL,
         "basket_product_pairs": BASKET_PRODUCT_PAIRS_SQL,
+        "sales_as_of": SALES_AS_OF_SQL,
+        "time_to_next_order": TIME_TO_NEXT_ORDER_SQL,
+        "unusual_sales_days": UNUSUAL_SALES_DAYS_SQL,
         "orders_upsert_latest": ORDERS_UPSERT_LATEST_SQL,
         "order_lines_upsert_latest": ORDER_LINES_UPSERT_LATEST_SQL,
         "orders_incremental_append": ORDERS_INCREMENTAL_APPEND_SQL,

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from velomart.operators import quality as Q
 from velomart.schema import LOAD_ORDER, SPARK_TYPE, TableSpec, spec
-from velomart.session import path_exists, scratch_path, shared_dir
+from velomart.session import newest_number, next_number, path_exists, scratch_path, shared_dir
 from velomart.sources.raw import ROW, RawTables
 
 LOG = logging.getLogger(__name__)
@@ -96,30 +96,39 @@ class Warehouse:
     """Typed tables written by `refresh` under `target`, read back.
 
     Offers the same interface as `LoadedTables`: accepted rows by table name, the checked,
-    valid and rejected rows behind them, and the raw extracts.
+    valid and rejected rows behind them, and the raw extracts. It shows the state that was current
+    when it was made, whatever updates follow. `roots` names the folder of each table that does
+    not lie in `target` itself.
     """
 
-    def __init__(self, spark: SparkSession, target: str, raw_dir: str | None = None):
+    def __init__(self, spark: SparkSession, target: str, raw_dir: str | None = None, roots: dict[str, str] | None = None):
         self.spark = spark
         self.target = target
+        if roots is None:
+            updated = (newest_number(spark, f"{target}/states") or 0) > 0
+            roots = {name: root for name, (root, _) in state_of(spark, target).items()} if updated else {}
+        self.roots = roots
         self.raw = RawTables(spark, raw_dir) if raw_dir else None
 
     def exists(self, name: str) -> bool:
         return self.raw.exists(spec(name).source) if self.raw else True
 
+    def _root(self, name: str) -> str:
+        return self.roots.get(spec(name).name, self.target)
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.target, spec(name).name))
+        return self.spark.read.parquet(table_path(self._root(name), spec(name).name))
 
     __getitem__ = table
 
     def checked(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(checked_path(self.target, spec(name).name))
+        return self.spark.read.parquet(checked_path(self._root(name), spec(name).name)).drop(Q.RECHECKED)
 
     def valid(self, name: str) -> DataFrame:
         return Q.valid_rows(spec(name), self.checked(name))
 
     def rejected(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(quarantine_path(self.target, spec(name).name))
+        return self.spark.read.parquet(quarantine_path(self._root(name), spec(name).name))
 
 
 def table_path(target: str, name: str) -> str:
@@ -138,6 +147,25 @@ def repeated_path(target: str, name: str) -> str:
     return f"{target}/repeated/{name}"
 
 
+STATE_SCHEMA = "table_name string, root string, extract string"
+
+
+def state_of(spark: SparkSession, target: str) -> dict[str, tuple[str, str]]:
+    """Per table of the warehouse the folder it lies in and the digest of the extract it was loaded from."""
+    newest = newest_number(spark, f"{target}/states")
+    if newest is None:
+        return {}
+    rows = spark.read.schema(STATE_SCHEMA).json(f"{target}/states/{newest}").collect()
+    return {r["table_name"]: (r["root"], r["extract"]) for r in rows}
+
+
+def publish(spark: SparkSession, target: str, state: dict[str, tuple[str, str]]) -> None:
+    """Make `state` the current one for all who open the warehouse from now on."""
+    rows = [(name, root, extract) for name, (root, extract) in state.items()]
+    number = next_number(spark, f"{target}/states")
+    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.json(f"{target}/states/{number}")
+
+
 @dataclass
 class LoadResult:
     table_name: str
@@ -155,8 +183,11 @@ def load_table(
     s: TableSpec,
     target: str,
     mode: str = QUARANTINE,
+    parents: Warehouse | None = None,
 ) -> LoadResult:
-    """Check one raw extract against the parents already written under `target` and write it.
+    """Check one raw extract against its parents and write it under `target`.
+
+    The parents are those already written there, unless `parents` holds them.
 
     The rows are written once with the outcome of the row and foreign-key checks, which cuts
     the lineage. The keys that several of them hold, the quarantine table and the typed table
@@ -165,7 +196,7 @@ def load_table(
     if not raw.exists(s.source):
         return _write_empty(spark, s, target, "skipped")
     try:
-        return _load_existing(spark, raw, s, target, mode)
+        return _load_existing(spark, raw, s, target, mode, parents)
     except Q.UnknownColumnError:
         return _write_empty(spark, s, target, "failed", raw.table(s.source).count())
     except (PySparkException, Py4JJavaError):
@@ -181,10 +212,10 @@ def _write_empty(spark: SparkSession, s: TableSpec, target: str, status: str, re
     return LoadResult(s.name, status, 0, rejected)
 
 
-def _load_existing(spark: SparkSession, raw: RawTables, s: TableSpec, target: str, mode: str) -> LoadResult:
-    written = Warehouse(spark, target)
-    parents = {fk.parent: written.table(fk.parent) for fk in s.foreign_keys}
-    Q.check_rows(s, raw.table(s.source), parents).write.mode("overwrite").parquet(checked_path(target, s.name))
+def _load_existing(spark: SparkSession, raw: RawTables, s: TableSpec, target: str, mode: str, parents: Warehouse | None) -> LoadResult:
+    written = Warehouse(spark, target, roots={})
+    accepted = {fk.parent: (parents or written).table(fk.parent) for fk in s.foreign_keys}
+    Q.check_rows(s, raw.table(s.source), accepted).write.mode("overwrite").parquet(checked_path(target, s.name))
     checked = written.checked(s.name)
     Q.repeated_keys(s, checked).write.mode("overwrite").parquet(repeated_path(target, s.name))
     repeated = spark.read.parquet(repeated_path(target, s.name))
@@ -251,6 +282,9 @@ def refresh(
         with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
             for s, r in zip(todo, pool.map(lambda s: load_table(spark, raw, s, target, mode), todo)):
                 done[s.name] = r
+    # An aborted table isn't what its extract holds, so no later update may take it for that.
+    digests = {name: "" if mode == ABORT else extract_digest(spark, raw, spec(name)) for name in done}
+    publish(spark, target, state_of(spark, target) | {name: (target, digest) for name, digest in digests.items()})
     results = [done[s.name] for s in LOAD_ORDER if s.name in done]
     return spark.createDataFrame([r.__dict__ for r in results], RESULT_SCHEMA)
 
@@ -283,21 +317,35 @@ RULES_VERSION = 3
 _REFRESHING = threading.Lock()
 
 
+def _extract_files(spark: SparkSession, raw: RawTables, s: TableSpec) -> list[str]:
+    """Names, sizes and times of the files of one extract, on any file system."""
+    extract = raw.path(s.source)
+    if extract is None:
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(extract)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
+def _digest(lines: list[str]) -> str:
+    return hashlib.sha256("\n".join([str(RULES_VERSION), *lines]).encode()).hexdigest()[:32]
+
+
+def extract_digest(spark: SparkSession, raw: RawTables, s: TableSpec) -> str:
+    """Changes when a file of the extract does, or the load rules."""
+    return _digest(_extract_files(spark, raw, s))
+
+
 def _fingerprint(spark: SparkSession, raw_dir: str) -> str:
-    """A digest of the names, sizes and times of all extract files, on any file system."""
+    """A digest of the folder's place and the names, sizes and times of all extract files."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(raw_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [str(RULES_VERSION), str(fs.makeQualified(path))]
     raw = RawTables(spark, raw_dir)
-    for s in LOAD_ORDER:
-        extract = raw.path(s.source)
-        if extract is None:
-            continue
-        files = fs.listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(extract), True)
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+    return _digest([str(fs.makeQualified(path)), *(f for s in LOAD_ORDER for f in _extract_files(spark, raw, s))])
 
 
 def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:

@@ -10,7 +10,7 @@ row-number filter, which Spark turns into a per-partition group limit ahead of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.money import GROSS_TYPE, NET_TYPE, gross_value, net_value, sum_gross, sum_net
@@ -281,3 +281,30 @@ def sales_mart(t) -> DataFrame:
             F.col("net").cast(NET_TYPE).alias("net"),
         )
     )
+
+
+def _median(numbers: str) -> Column:
+    """The median of a sorted array; of an even count the mean of the middle two."""
+    n = F.size(numbers)
+    middle = [F.get(numbers, F.floor((n - i) / 2).cast("int")) for i in (1, 0)]
+    return (middle[0] + middle[1]) / F.lit(2.0)
+
+
+def unusual_sales_days(t, weeks: int = 6, spreads: float = 5.0) -> DataFrame:
+    """Days on which a store took far more or fewer orders than usual for the weekday.
+
+    Usual is the median of the same weekdays from `weeks` before to `weeks` after, the spread the
+    median distance from it. A day is unusual when it lies more than `spreads` spreads away. Days
+    without orders count as 0, from a store's first order to the latest order of all stores.
+    """
+    orders = t["orders"].where("store_id IS NOT NULL AND order_date IS NOT NULL")
+    counts = orders.groupBy("store_id", F.col("order_date").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    open_days = counts.groupBy("store_id").agg(F.min("day").alias("first")).withColumn("last", counts.agg(F.max("day")).scalar())
+    every = open_days.select("store_id", F.explode(F.sequence("first", "last")).alias("day"))
+    days = every.join(counts, ["store_id", "day"], "left").select("store_id", "day", F.coalesce("orders", F.lit(0)).alias("orders"))
+    near = Window.partitionBy("store_id", F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, weeks)
+    days = days.withColumn("near", F.array_sort(F.collect_list("orders").over(near))).withColumn("usual_orders", _median("near"))
+    days = days.withColumn("away", F.array_sort(F.transform("near", lambda n: F.abs(n - F.col("usual_orders")))))
+    days = days.withColumn("spread", _median("away")).withColumn("off", F.abs(F.col("orders") - F.col("usual_orders")))
+    unusual = days.where((F.col("spread") > 0) & (F.col("off") > spreads * F.col("spread")))
+    return unusual.select("store_id", "day", "orders", "usual_orders", (F.col("off") / F.col("spread")).alias("distance"))

@@ -57,3 +57,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def _numbered(spark: SparkSession, path: str) -> list[int]:
+    """The numbers that name folders in `path`."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(name) for name in names if name.isdigit())
+
+
+def newest_number(spark: SparkSession, path: str) -> int | None:
+    """The highest number that names a completely written folder in `path`; None if there is none."""
+    complete = (n for n in reversed(_numbered(spark, path)) if path_exists(spark, f"{path}/{n}/_SUCCESS"))
+    return next(complete, None)
+
+
+def next_number(spark: SparkSession, path: str) -> int:
+    """The number after all that name folders in `path`, from 0."""
+    return max(_numbered(spark, path), default=-1) + 1

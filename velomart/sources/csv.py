@@ -38,12 +38,11 @@ def _texts(df: DataFrame) -> DataFrame:
     )
 
 
-def file_groups(spark: SparkSession, path: str | list[str], fallback: str = "ISO-8859-1") -> list[DataFrame]:
-    """The files under `path`, all columns as text: one DataFrame per kind of file.
+def _file_kinds(spark: SparkSession, path: str | list[str]) -> dict[tuple[bool, bool, str], list[str]]:
+    """The files under `path` by kind: whether all is valid UTF-8, whether fields hold line breaks, and the header.
 
-    Kinds differ in header, character set (`fallback` unless all is valid UTF-8) and whether
-    fields hold line breaks, which leave a line with an odd number of quotes. One distributed
-    pass over the raw lines finds them; one row per file reaches the driver.
+    Line breaks within fields leave a line with an odd number of quotes. One distributed pass
+    over the raw lines finds all this; one row per file reaches the driver.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file"),
@@ -55,13 +54,21 @@ def file_groups(spark: SparkSession, path: str | list[str], fallback: str = "ISO
         F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("breaks"),
         F.md5(F.min_by("value", "place")).alias("header"),
     )
-    groups: dict[tuple, list[str]] = {}
+    kinds: dict[tuple[bool, bool, str], list[str]] = {}
     for f in files.sort("file").collect():
-        groups.setdefault((f["utf8"], f["breaks"], f["header"]), []).append(f["file"])
+        kinds.setdefault((f["utf8"], f["breaks"], f["header"]), []).append(f["file"])
+    return kinds
+
+
+def file_groups(spark: SparkSession, path: str | list[str], fallback: str = "ISO-8859-1") -> list[DataFrame]:
+    """The files under `path`, all columns as text: one DataFrame per kind of file.
+
+    Files that are not valid UTF-8 are read as `fallback`.
+    """
     reader = spark.read.options(**CSV_OPTIONS).options(inferSchema="false", emptyValue=EMPTY_MARK)
     return [
         _texts(reader.options(encoding="UTF-8" if utf8 else fallback, multiLine=str(breaks).lower()).csv(names))
-        for (utf8, breaks, _), names in groups.items()
+        for (utf8, breaks, _), names in _file_kinds(spark, path).items()
     ]
 
 
@@ -95,7 +102,8 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Write `df` as header CSV files under `path`, one per partition.
 
     Spark's CSV writer leaves blanks at the ends of a field unquoted, or quotes NULLs too, so
-    lines are put together here, the first of each partition after the header.
+    lines are put together here, the first of each partition after the header. Without any rows
+    there is one file that holds the header.
     """
     fields = []
     for c in df.columns:
@@ -107,6 +115,9 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     line = F.concat_ws(",", *fields)
     line = F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line)
     df.select(F.encode(line, encoding).cast("string").alias("line")).write.text(path)
+    if df.columns and df.sparkSession.read.text(path).isEmpty():
+        only = df.sparkSession.range(1).select(F.encode(header, encoding).cast("string").alias("line"))
+        only.coalesce(1).write.mode("append").text(path)
 
 
 # Names of inferred types, from the narrowest to the widest.
@@ -123,18 +134,24 @@ _TYPE_NAMES = (
 )
 
 
-def infer_types(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def infer_types(spark: SparkSession, path: str | list[str], fallback: str = "ISO-8859-1") -> DataFrame:
     """One row per column of a header CSV: column_name and the narrowest type reading every value.
 
-    Spark samples the whole file (a distributed pass) to infer the types; only the
-    resulting schema, one entry per column, reaches the driver.
+    Spark reads the whole files to infer the types, in many tasks unless fields hold line breaks;
+    only the resulting schema, one entry per column, reaches the driver. Files that are not valid
+    UTF-8 are read as `fallback` where none is.
     """
+    kinds = _file_kinds(spark, path)
+    if not kinds:
+        return spark.createDataFrame([], "column_name string, data_type string")
+    utf8, breaks = (any(kind[i] for kind in kinds) for i in (0, 1))
     df = (
         spark.read.options(**CSV_OPTIONS)
+        .options(encoding="UTF-8" if utf8 else fallback, multiLine=str(breaks).lower())
         .option("inferSchema", "true")
         .option("samplingRatio", "1.0")
         .option("preferDate", "true")
-        .csv(path)
+        .csv([file for files in kinds.values() for file in files])
     )
     rows = []
     for f in df.schema.fields:
