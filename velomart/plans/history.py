@@ -10,6 +10,8 @@ earlier month shows.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from velomart.operators.quality import typed_name
 from velomart.plans.increments import latest_per_key
 from velomart.sources.raw import ROW
 
-NEVER = F.lit("9999-12-01").cast("date")
+#: Until when a version is known that nothing replaces.
+NEVER = datetime.date(9999, 12, 1)
 
 
 def _known_from(extracted_at: str) -> Column:
@@ -31,7 +34,7 @@ def _versions(rows: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
     rows = rows.where(F.col("extracted_at").isNotNull()).withColumn("since", _known_from("extracted_at"))
     latest = latest_per_key(rows, [*key, "since"], ["extracted_at", ROW], [*key, "since", *columns])
     later = F.lead("since").over(Window.partitionBy(*key).orderBy("since"))
-    return latest.withColumn("until", F.coalesce(later, NEVER))
+    return latest.withColumn("until", F.coalesce(later, F.lit(NEVER)))
 
 
 def sales_as_of(t) -> DataFrame:
