@@ -7,18 +7,20 @@ needed, on pages composed at random from the usual parts of web pages.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from velomart.llm.html_blocks import Block, blocks
+from velomart.llm.html_blocks import PATHS, Block, blocks
 from velomart.llm.nn import Adam, sigmoid, started
 from velomart.llm.words import codes_of, pieces_by, plain_words
 
-PATHS, WORDS, HIDDEN = 512, 64, 16
+WORDS, HIDDEN = 64, 16
 PAGES_AT_ONCE = 64
+#: Blocks labelled at once, counting each page as long as the longest; only a longer page takes more.
+BLOCKS_AT_ONCE = 16_384
 TRAINING_PAGES, EPOCHS = 1000, 5
 
 #: Containers of main text, and elements inside them.
@@ -35,6 +37,14 @@ AROUND = (
 INSIDE = ("", "", "p", "p", "ul><li", "div", "h3", "span")
 
 
+#: A name in a path above.
+NAMED = re.compile(r' (?:class|id|role)="[^"]*"')
+
+
+def _made_up(rng: np.random.Generator) -> str:
+    return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6))
+
+
 def _element(path: str, text: str) -> str:
     tags = path.split("><") if path else []
     return "".join(f"<{t}>" for t in tags) + text + "".join(f"</{t.split()[0]}>" for t in reversed(tags))
@@ -43,6 +53,12 @@ def _element(path: str, text: str) -> str:
 def sample_page(rng: np.random.Generator) -> tuple[str, list[int]]:
     """A page composed at random, and for each of its blocks whether it is main text."""
     labels: list[int] = []
+    strange = rng.random() < 0.4
+
+    def unnamed(path: str) -> str:
+        """The path as a site with names of its own has it, or with none."""
+        name = lambda m: rng.choice(["", f' class="{_made_up(rng)}"', f' class="{_made_up(rng)}-{_made_up(rng)}"', f' id="{_made_up(rng)}"'])
+        return NAMED.sub(name, path)
 
     def text(most: int, label: int) -> str:
         labels.append(label)
@@ -59,11 +75,14 @@ def sample_page(rng: np.random.Generator) -> tuple[str, list[int]]:
     out += [around() for _ in range(rng.integers(0, 5))]
     body = []
     for _ in range(rng.choice([1, 2, 4, 9, 20])):
-        body.append(_element(rng.choice(TEXTS), text(60, 1)))
+        inner = rng.choice(TEXTS)
+        if strange and rng.random() < 0.3:
+            inner = f'div class="{_made_up(rng)}"' + rng.choice(["", "><p"])
+        body.append(_element(inner, text(60, 1)))
         if rng.random() < 0.08:
             body.append(around())
     bare = rng.random() < 0.1
-    out.append("".join(body) if bare else _element(rng.choice(MAIN), "".join(body)))
+    out.append("".join(body) if bare else _element(unnamed(rng.choice(MAIN[3:])) if strange else rng.choice(MAIN), "".join(body)))
     out += [around() for _ in range(rng.integers(0, 5))]
     return "".join(out), labels
 
@@ -72,10 +91,8 @@ def features(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """Of all blocks in a row: the row of `paths` each stands in, `paths` itself, and word features."""
     every = [b for page in pages for b in page]
     known = {p: i for i, p in enumerate(dict.fromkeys(b.path for b in every))}
-    paths = np.zeros((len(known), PATHS), np.float32)
-    for path, i in known.items():
-        for part in path.split():
-            paths[i, xxh3_64_intdigest(part) % PATHS] = 1
+    bits = np.frombuffer(b"".join(p.to_bytes(PATHS // 8, "little") for p in known), np.uint8)
+    paths = np.unpackbits(bits, bitorder="little").reshape(-1, PATHS).astype(np.float32)
     codes, starts = codes_of(pa.array([b.text for b in every], pa.large_string()), pieces_by(plain_words))
     sizes = np.diff(starts)
     block = np.repeat(np.arange(len(every)), sizes)
@@ -84,8 +101,8 @@ def features(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.array([known[b.path] for b in every]), paths, np.hstack([words / np.maximum(1, sizes)[:, None], extra]).astype(np.float32)
 
 
-def _run(inputs: np.ndarray, mask: np.ndarray, recur: np.ndarray) -> tuple[np.ndarray, list]:
-    """One direction: states for each step and page, and what the way back needs."""
+def _run(inputs: np.ndarray, mask: np.ndarray, recur: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """One direction: states for each step and page, and what the way back needs when learning."""
     h = c = np.zeros((inputs.shape[1], HIDDEN), np.float32)
     out, kept = np.empty((*inputs.shape[:2], HIDDEN), np.float32), []
     for t in range(len(inputs)):
@@ -96,7 +113,8 @@ def _run(inputs: np.ndarray, mask: np.ndarray, recur: np.ndarray) -> tuple[np.nd
         c = (f * held + i * new) * mask[t]
         squashed = np.tanh(c)
         h = out[t] = o * squashed * mask[t]
-        kept.append((i, f, o, new, held, squashed, before))
+        if learning:
+            kept.append((i, f, o, new, held, squashed, before))
     return out, kept
 
 
@@ -128,14 +146,14 @@ class Labeller:
         ahead = np.where(mask, last - sizes + step, 0)
         return ahead, np.where(mask, last - 1 - step, 0), mask
 
-    def _forward(self, path: np.ndarray, paths: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> tuple:
+    def _forward(self, path: np.ndarray, paths: np.ndarray, words: np.ndarray, sizes: np.ndarray, learning: bool = False) -> tuple:
         inputs = (paths @ self.w["path"])[path] + words @ self.w["word"] + self.w["bias"]
         ahead, back, mask = self._layout(sizes)
         on = mask[:, :, None].astype(np.float32)
         states = np.zeros((len(path), 2 * HIDDEN), np.float32)
         kept = []
         for order, name, half in ((ahead, "ahead", 0), (back, "back", 1)):
-            out, own = _run(inputs[:, half * 4 * HIDDEN : (half + 1) * 4 * HIDDEN][order], on, self.w[name])
+            out, own = _run(inputs[:, half * 4 * HIDDEN : (half + 1) * 4 * HIDDEN][order], on, self.w[name], learning)
             states[order[mask], half * HIDDEN : (half + 1) * HIDDEN] = out[mask]
             kept.append((order, name, own))
         return sigmoid(states @ self.w["out"] + self.w["least"]), states, kept, on, mask
@@ -156,7 +174,7 @@ class Labeller:
 
     def _learn(self, adam: Adam, pages: list[list[Block]], labels: np.ndarray) -> None:
         path, paths, words = features(pages)
-        scores, states, kept, on, mask = self._forward(path, paths, words, np.array([len(p) for p in pages]))
+        scores, states, kept, on, mask = self._forward(path, paths, words, np.array([len(p) for p in pages]), learning=True)
         d = ((scores - labels) / len(pages)).astype(np.float32)
         d_states, d_inputs = d[:, None] * self.w["out"], np.zeros((len(path), 8 * HIDDEN), np.float32)
         gradients = {"out": states.T @ d, "least": d.sum(keepdims=True)}
@@ -171,9 +189,10 @@ class Labeller:
     def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
         """Per page and block the chance that it is main text."""
         out: list[np.ndarray] = [np.zeros(0, np.float32)] * len(pages)
-        order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-        for lot in range(0, len(order), PAGES_AT_ONCE):
-            own = order[lot : lot + PAGES_AT_ONCE]
+        order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: -len(pages[i]))
+        while order:
+            at_once = min(PAGES_AT_ONCE, max(1, BLOCKS_AT_ONCE // len(pages[order[0]])))
+            own, order = order[:at_once], order[at_once:]
             sizes = np.array([len(pages[i]) for i in own])
             scores = self._forward(*features([pages[i] for i in own]), sizes)[0]
             for i, part in zip(own, np.split(scores, np.cumsum(sizes)[:-1])):

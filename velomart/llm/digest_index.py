@@ -18,8 +18,8 @@ from velomart.session import scratch_path
 
 #: Characters that don't count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\f\r"
-#: Buckets of a new index: one for each 128 MB or so that it is expected to grow to.
-BUCKETS = 32
+#: Buckets of a new index, at least, and texts in each: some 128 MB of digests.
+BUCKETS, BUCKET_TEXTS = 32, 1_500_000
 
 
 def open_index(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> str:
@@ -83,5 +83,7 @@ def unique_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_into_new_index(docs: DataFrame) -> DataFrame:
+    """As `deduplicate`, with an index of its own that has buckets enough for all of `docs`."""
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "exact-copies")
-    return deduplicate(docs, open_index(spark, f"{folder}/index"), f"{folder}/batch")
+    buckets = max(BUCKETS, -(-docs.count() // BUCKET_TEXTS))
+    return deduplicate(docs, open_index(spark, f"{folder}/index", buckets), f"{folder}/batch")

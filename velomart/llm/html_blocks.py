@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from functools import lru_cache
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 #: A comment, a tag with its name and attributes, or a declaration; each may be cut off by the page's end.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
@@ -25,22 +29,32 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements that a following one of the same kind closes, if they were left open.
 SIBLINGS = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
+#: Into how many sorts the names in a path are hashed.
+PATHS = 512
 
 
 class Block(NamedTuple):
     text: str
-    path: str
+    path: int
     linked: float
 
 
+@lru_cache(maxsize=50_000)
+def named(name: str) -> int:
+    """The bit that stands for a name in a path."""
+    return 1 << xxh3_64_intdigest(name) % PATHS
+
+
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order. White space in a block is one blank; empty ones are left out.
 
-    The path holds the names of all open elements and the words of their classes, ids and roles;
-    `linked` is the share of characters inside links.
+    The path holds the names of all open elements and the words of their classes, ids and roles,
+    as a set of PATHS bits, so that it stays small in elements that are never closed; `linked` is
+    the share of characters inside links.
     """
     out: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = at = 0
 
@@ -48,7 +62,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(text, " ".join(p for _, p in stack), min(1.0, linked / len(text))))
+            out.append(Block(text, stack[-1][1] if stack else 0, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -78,12 +92,18 @@ def blocks(page: str) -> list[Block]:
         close()
         links = 0
         if ends:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            del stack[len(stack) if depth is None else depth :]
+            while opened[tag]:
+                opened[last := stack.pop()[0]] -= 1
+                if last == tag:
+                    break
         elif tag not in VOID and not attributes.endswith("/"):
             while stack and (stack[-1][0] == "p" or tag in SIBLINGS and stack[-1][0] == tag):
-                stack.pop()
-            words = " ".join(p.lower() for n in NAMES.findall(attributes) for p in NAME_PARTS.findall("".join(n))) if attributes else ""
-            stack.append((tag, f"<{tag} {words}".rstrip()))
+                opened[stack.pop()[0]] -= 1
+            path = (stack[-1][1] if stack else 0) | named(f"<{tag}")
+            for names in NAMES.findall(attributes) if attributes else ():
+                for part in NAME_PARTS.findall("".join(names)):
+                    path |= named(part.lower())
+            stack.append((tag, path))
+            opened[tag] += 1
     close()
     return out

@@ -48,7 +48,7 @@ FAMILIES = (
     ("epl", "eclipse", ("eclipse public license", "eclipse distribution license"), ("1.0", "2.0")),
     ("cddl", "development", ("common development and distribution license",), ("1.0", "1.1")),
     ("cpl", "common", ("common public license",), ("0.5", "1.0")),
-    ("eupl", "european", ("european union public licence|license",), ("1.0", "1.1", "1.2")),
+    ("eupl", "european", ("european union public license",), ("1.0", "1.1", "1.2")),
     ("osl", "open", ("open software license",), ("1.0", "2.0", "2.1", "3.0")),
     ("afl", "academic", ("academic free license",), ("1.1", "1.2", "2.0", "2.1", "3.0")),
     ("artistic", "artistic", ("artistic license", "perl artistic license"), ("1.0", "2.0")),
@@ -84,7 +84,7 @@ PHRASES = (
     ("bsd", 2, "endorse", "may be used to endorse or promote products derived from this software"),
     ("zlib", 1, "zlib", "zlib libpng? license"),
     ("zlib", 2, "misrepresented", "the origin of this software must not be misrepresented"),
-    ("unlicense", 1, "unlicense", "the unlicense"),
+    ("unlicense", 1, "unlicen", "the unlicense"),
     ("unlicense", 2, "unencumbered", "free and unencumbered software released into the public domain"),
     ("wtfpl", 1, "public", "do what the fuck you want to public license"),
     ("apache", 2, "compliance", "you may not use this file except in compliance with the license"),
@@ -99,8 +99,61 @@ PHRASES = (
     ("spdx", 1, "spdx", "spdx license identifier"),
 )
 
-#: Names that say which licence a text stands under, as in "released under the ...".
-GRANTS = ("licensed under the|a", "released under the|a", "distributed under the|a", "available under the|a", "under the terms of the|a", "subject to the|a")
+#: Further licences by name: label, the word that any mention holds, and the name.
+NAMES = (
+    ("0bsd", "zero", "bsd zero clause license"), ("aladdin", "aladdin", "aladdin free public license"), ("apsl", "apple", "apple public source license"),
+    ("beerware", "beer", "beer ware license"), ("blueoak", "oak", "blue oak model license"), ("busl", "business", "business source license"),
+    ("bzip2", "bzip2", "bzip2 license"), ("cdla", "community", "community data license agreement"), ("cecill", "cecill", "cecill free? software? license"),
+    ("cern-ohl", "cern", "cern open hardware license"), ("commons-clause", "clause", "commons clause license"), ("cpal", "attribution", "common public attribution license"),
+    ("curl", "curl", "curl license"), ("dsl", "science", "design science license"), ("ecl", "educational", "educational community license"),
+    ("efl", "eiffel", "eiffel forum license"), ("elastic", "elastic", "elastic license"), ("entessa", "entessa", "entessa public license"),
+    ("fair", "fair", "fair source? license"), ("fal", "art", "free art license"), ("frameworx", "frameworx", "frameworx open license"),
+    ("ftl", "freetype", "freetype project? license"), ("hippocratic", "hippocratic", "hippocratic license"), ("hpnd", "historical", "historical permission notice and disclaimer"),
+    ("icu", "icu", "icu license"), ("ijg", "jpeg", "independent jpeg group license"), ("imagemagick", "imagemagick", "imagemagick license"),
+    ("info-zip", "zip", "info zip license"), ("intel", "intel", "intel open source license"), ("ipa", "font", "ipa font license"),
+    ("ipl", "ibm", "ibm public license"), ("json", "json", "json license"), ("libpng", "libpng", "libpng license"), ("libtiff", "libtiff", "libtiff license"),
+    ("llama", "llama", "llama 2|3? community license"), ("lpl", "lucent", "lucent public license"), ("lppl", "latex", "latex project public license"),
+    ("miros", "miros", "miros license"), ("motosoto", "motosoto", "motosoto license"), ("mulan", "mulan", "mulan permissive software license"),
+    ("nasa", "nasa", "nasa open source agreement"), ("naumen", "naumen", "naumen public license"), ("ncsa", "ncsa", "illinois ncsa open source license"),
+    ("nethack", "nethack", "nethack general public license"), ("nokia", "nokia", "nokia open source license"), ("npl", "netscape", "netscape public license"),
+    ("ntp", "ntp", "ntp license"), ("oclc", "oclc", "oclc research public license"), ("odc-by", "attribution", "open data commons attribution license"),
+    ("ogl", "government", "open government license"), ("ogtsl", "group", "open group test suite license"), ("oldap", "openldap", "openldap public license"),
+    ("openrail", "rail", "open|openrail rail? m? license"), ("openssl", "openssl", "openssl license"), ("opl", "publication", "open publication license"),
+    ("pddl", "dedication", "open data commons public domain dedication and license"), ("php", "php", "php license"), ("polyform", "polyform", "polyform noncommercial|perimeter|shield license"),
+    ("postgresql", "postgresql", "postgresql license"), ("qpl", "public", "q|qt public license"), ("rpl", "reciprocal", "reciprocal public license"),
+    ("rpsl", "realnetworks", "realnetworks public source license"), ("rscpl", "ricoh", "ricoh source code public license"), ("ruby", "ruby", "ruby license"),
+    ("simpl", "simple", "simple public license"), ("sissl", "industry", "sun industry standards source license"), ("sleepycat", "sleepycat", "sleepycat license"),
+    ("solderpad", "solderpad", "solderpad hardware license"), ("spl", "sun", "sun public license"), ("sspl", "server", "server side public license"),
+    ("tapr-ohl", "tapr", "tapr open hardware license"), ("tcl", "tcl", "tcl tk? license"), ("unicode", "unicode", "unicode license"),
+    ("upl", "permissive", "universal permissive license"), ("vim", "vim", "vim license"), ("vsl", "vovida", "vovida software license"),
+    ("w3c", "w3c", "w3c software? notice? and? license"), ("watcom", "watcom", "sybase open watcom public license"), ("x11", "x11", "x11 license"), ("xnet", "net", "x net license"),
+)
+#: Sentences of their texts and notices: label, the word looked for first, and the words.
+SENTENCES = (
+    ("mit", "sublicense", "to use copy modify merge publish distribute sublicense and or sell copies of the software"),
+    ("mit-0", "attribution", "mit no attribution"),
+    ("apache", "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache", "as is", "distributed under the license is distributed on an as is basis"),
+    ("beerware", "beer", "you can buy me a beer in return"),
+    ("bsd", "binary", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-4", "advertising", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("bsl", "machine", "solely in the form of machine executable object code generated by a source language processor"),
+    ("cc", "commons", "licensed under a|the creative commons"),
+    ("cc0", "waive", "waived all copyright and related or neighboring rights"),
+    ("fdl", "invariant", "with no invariant sections no front cover texts and no back cover texts"),
+    ("gpl", "recipients", "you must give any other recipients of the program a copy of this license along with the program"),
+    ("gpl", "received", "you should have received a copy of the gnu general public license"),
+    ("lgpl", "received", "you should have received a copy of the gnu lesser|library general public license"),
+    ("agpl", "received", "you should have received a copy of the gnu affero general public license"),
+    ("json", "evil", "the software shall be used for good not evil"),
+    ("mpl", "mozilla", "this source code form is subject to the terms of the mozilla public license"),
+    ("ofl", "font", "the font software may be sold as part of a larger software package"),
+    ("unlicense", "dedicate", "dedicate any and all copyright interest in the software to the public domain"),
+    ("zlib", "altered", "altered source versions must be plainly marked as such"),
+    ("no-warranty", "merchantability", "the implied warranties of merchantability"),
+    ("no-warranty", "liable", "in no event shall the authors|author or copyright holders be liable"),
+    ("proprietary", "prohibited", "unauthorized copying of this file via any medium is strictly prohibited"),
+)
 
 
 #: Abbreviated names, with a version or without; the second group says enough only with one.
@@ -131,15 +184,22 @@ def short_names(raw: bytes) -> list[tuple[int, int, int, str]]:
     return out
 
 
+def _rule(label: str, priority: int, keyword: str, words: str) -> Rule:
+    """A rule for a phrase in either spelling of its main word."""
+    words = re.sub(r"(\w*)license\b", r"\1license|\1licence", words)
+    return Rule(label, priority, keyword.replace("license", "licen").encode(), re.compile(phrase(words)))
+
+
 def build_rules() -> list[Rule]:
-    """All rules: each name alone, with each version, and after each way to grant a licence."""
-    rules = [Rule(label, priority, keyword.encode(), re.compile(phrase(words))) for label, priority, keyword, words in PHRASES]
+    """All rules: phrases and sentences, and each name alone and with each version."""
+    rules = [_rule(*own) for own in PHRASES]
+    rules += [_rule(label, len(name.split()), keyword, name) for label, keyword, name in NAMES]
+    rules += [_rule(label, 2, keyword, words) for label, keyword, words in SENTENCES]
     for label, keyword, names, versions in FAMILIES:
         for name in names:
             length = len(name.split())
-            rules.append(Rule(label, length, keyword.encode(), re.compile(phrase(name))))
-            rules += [Rule(label, length + 1, keyword.encode(), re.compile(phrase(f"{grant} {name}"))) for grant in GRANTS]
+            rules.append(_rule(label, length, keyword, name))
             for version in versions:
-                number = " ".join(version.split("."))
-                rules.append(Rule(f"{label}-{version}", length + 2, keyword.encode(), re.compile(phrase(f"{name} version|v? {number}"))))
+                number = f"{version[0]}|v{' '.join(version.split('.'))}"
+                rules.append(_rule(f"{label}-{version}", length + 2, keyword, f"{name} version|v? {number}"))
     return sorted(rules, key=lambda r: (r.keyword, -r.priority))

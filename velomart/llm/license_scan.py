@@ -34,11 +34,19 @@ def _rules() -> tuple[list[tuple[bytes, list[Rule]]], list[tuple[str, re.Pattern
 
 
 def suppress(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
-    """Of findings (priority, start, end, label), those not inside one taken before them, in text order."""
+    """Of findings (priority, start, end, label), those not inside one taken before them, in text order.
+
+    They are taken from the highest priority down, longer ones first. Whatever may contain a
+    finding begins no later, so one pass in text order for each priority is enough.
+    """
     taken: list[tuple[int, int, str]] = []
-    for _, start, end, label in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[1], f[3])):
-        if not any(a <= start and end <= b for a, b, _ in taken):
-            taken.append((start, end, label))
+    for _, level in groupby(sorted(found, key=lambda f: -f[0]), key=lambda f: f[0]):
+        spans = sorted([(a, -b, False, label) for a, b, label in taken] + [(a, -b, True, label) for _, a, b, label in level])
+        taken, reach = [], -1
+        for start, end, fresh, label in spans:
+            if not fresh or -end > reach:
+                taken.append((start, -end, label))
+            reach = max(reach, -end)
     return sorted(taken)
 
 

@@ -10,15 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.secret_model import trained
+from velomart.llm.secret_model import CANDIDATE, trained
 from velomart.llm.words import lots
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ASSIGNED_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Runs that the network judges: long, and of both letters and digits.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "model")
 
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_model long, scores array<double>"
@@ -36,12 +34,14 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Further strings that may be secrets, apart from what the rules have found."""
-    out = []
+    out, following, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if not run.isalpha() and any(map(str.isdigit, run)) and any(map(str.isalpha, run)):
-            if not any(a < m.end() and m.start() < b for a, _, b in known):
-                out.append(m.span())
+        while following < len(known) and known[following][0] < m.end():
+            reach = max(reach, known[following][2])
+            following += 1
+        # Letters of one case are a word: chance hardly makes such a key of this length.
+        if reach <= m.start() and not (m[0].isalpha() and (m[0][1:].islower() or m[0].isupper())):
+            out.append(m.span())
     return out
 
 
