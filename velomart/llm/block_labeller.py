@@ -53,7 +53,7 @@ def _element(path: str, text: str) -> str:
 def sample_page(rng: np.random.Generator) -> tuple[str, list[int]]:
     """A page composed at random, and for each of its blocks whether it is main text."""
     labels: list[int] = []
-    strange = rng.random() < 0.4
+    strange = rng.random() < 0.5
 
     def unnamed(path: str) -> str:
         """The path as a site with names of its own has it, or with none."""
@@ -73,12 +73,10 @@ def sample_page(rng: np.random.Generator) -> tuple[str, list[int]]:
 
     out = [f"<!DOCTYPE html><html><head><title>{text(9, 0)}</title></head><body>"]
     out += [around() for _ in range(rng.integers(0, 5))]
-    body = []
+    body, often = [], rng.choice([0, 0.5, 1]) if strange else 0
+    usual = f'div class="{_made_up(rng)}-{_made_up(rng)}"' + rng.choice(["", "", "><p"])
     for _ in range(rng.choice([1, 2, 4, 9, 20])):
-        inner = rng.choice(TEXTS)
-        if strange and rng.random() < 0.3:
-            inner = f'div class="{_made_up(rng)}"' + rng.choice(["", "><p"])
-        body.append(_element(inner, text(60, 1)))
+        body.append(_element(usual if rng.random() < often else rng.choice(TEXTS), text(60, 1)))
         if rng.random() < 0.08:
             body.append(around())
     bare = rng.random() < 0.1

@@ -30,7 +30,7 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 #: Elements that a following one of the same kind closes, if they were left open.
 SIBLINGS = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 #: Into how many sorts the names in a path are hashed.
-PATHS = 512
+PATHS = 2048
 
 
 class Block(NamedTuple):
