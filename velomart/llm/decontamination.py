@@ -82,8 +82,13 @@ def _equal(among: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return lo, hi - lo
 
 
+def _ranges(lo: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers from each `lo` on, `n` of them, in a row."""
+    return np.repeat(lo - (np.cumsum(n) - n), n) + np.arange(n.sum())
+
+
 class Items:
-    """The windows of a block of test items, sorted by hash."""
+    """The windows of a block of test items, by hash and by item."""
 
     def __init__(self, rows: list[tuple[int, str]]) -> None:
         codes, starts = codes_of(pa.array([t for _, t in rows], pa.string()), pieces_by(_coded))
@@ -98,8 +103,24 @@ class Items:
         self.windows = np.bincount(item[plain], minlength=len(rows))
         plain = plain[_holding(slots)[plain]]
         hashes, at = np.concatenate([hashes[at], windows_of(self.values)[plain]]), np.concatenate([at, plain])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.places, self.items = hashes[order], at[order], item[at][order]
+        self.hashes, ranks, often = np.unique(hashes, return_inverse=True, return_counts=True)
+        # All windows by item, to verify one that may be there.
+        order = np.argsort(item[at], kind="stable")
+        self.ranks, self.places = ranks[order], at[order]
+        self.first = np.searchsorted(item[at][order], np.arange(len(rows) + 1))
+        # Who lacks all of an item's rarest windows, one more than it may lack, doesn't hold it.
+        # So only these are looked up, and openings that many items share lead to none of them.
+        rarity = np.zeros(len(codes), np.int64)
+        np.maximum.at(rarity, at, often[ranks])
+        own = np.unique(at)
+        own = own[np.lexsort((rarity[own], item[own]))]
+        nth = np.arange(len(own)) - np.searchsorted(item[own], item[own])
+        telling = np.zeros(len(codes), bool)
+        telling[own[nth <= (1 - COVERAGE) * self.windows[item[own]] + 1e-9]] = True
+        order = np.argsort(ranks, kind="stable")
+        order = order[telling[at[order]]]
+        self.sought = item[at][order]
+        self.sought_first = np.searchsorted(ranks[order], np.arange(len(self.hashes) + 1))
         self.short = {}
         for size in range(1, WINDOW):
             own = np.flatnonzero(np.diff(starts) == size)
@@ -110,15 +131,32 @@ class Items:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.hashes >> np.uint64(42)] = True
 
-    def find(self, words: np.ndarray, values: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions whose window of template or plain words is an item's, and the item windows they equal."""
+    def find(self, words: np.ndarray, values: np.ndarray, slots: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
+        """Texts with items they may hold, and where windows of both are equal: positions in text and item.
+
+        Windows are compared as templates and by their plain words.
+        """
         hashes, plain = windows_of(words), windows_of(values)
         at = np.flatnonzero(self.seen[hashes >> np.uint64(42)])
         other = np.flatnonzero(self.seen[plain >> np.uint64(42)] & _holding(slots))
         at, hashes = np.concatenate([at, other]), np.concatenate([hashes[at], plain[other]])
-        order = np.argsort(at, kind="stable")
-        at, (lo, n) = at[order], _equal(self.hashes, hashes[order])
-        return np.repeat(at, n), np.repeat(lo - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        rank, known = _equal(self.hashes, hashes)
+        doc = np.searchsorted(starts, at, "right") - 1
+        known = (known > 0) & (at + WINDOW <= starts[doc + 1])
+        keys = doc[known] * len(self.hashes) + rank[known]
+        order = np.argsort(keys, kind="stable")
+        keys, at = keys[order], at[known][order]
+        held = np.unique(keys)
+        if not len(held):
+            return
+        doc, rank = np.divmod(held, len(self.hashes))
+        n = self.sought_first[rank + 1] - self.sought_first[rank]
+        pairs = np.unique(np.repeat(doc, n) * len(self.ids) + self.sought[_ranges(self.sought_first[rank], n)])
+        for d, i in zip(*(x.tolist() for x in np.divmod(pairs, len(self.ids)))):
+            own = slice(self.first[i], self.first[i + 1])
+            lo, n = _equal(keys, d * len(self.hashes) + self.ranks[own])
+            if np.count_nonzero(n) >= COVERAGE * self.windows[i]:
+                yield d, i, sorted(set(zip(at[_ranges(lo, n)].tolist(), np.repeat(self.places[own], n).tolist())))
 
     def find_short(self, values: np.ndarray, starts: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         """Where texts first hold items shorter than a window: text and item, position and size."""
@@ -128,7 +166,9 @@ class Items:
             at = np.flatnonzero(n)
             doc = np.searchsorted(starts, at, "right") - 1
             whole = at + size <= starts[doc + 1]
-            for d, a in zip(doc[whole].tolist(), at[whole].tolist()):
+            doc, at = doc[whole], at[whole]
+            _, first = np.unique(doc * (len(phrases) + 1) + lo[at], return_index=True)
+            for d, a in zip(doc[first].tolist(), at[first].tolist()):
                 for item in items[lo[a] : lo[a] + n[a]].tolist():
                     out.setdefault((d, item), (a, size))
         return out
@@ -185,8 +225,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     One row per document and item found there: doc_id, item_id, coverage (share of the item's
     windows), first_word (where it begins), slots (different numbers, units and names in the
-    item) and changed_slots (those that the document replaces). A null or empty text holds
-    nothing. An item of fewer than five words is looked for as a whole phrase, and one of
+    item), changed_slots (those that the document replaces) and item_words, the item's length:
+    a short one may well stand in a text by chance. A null or empty text holds nothing. An item of fewer than five words is looked for as a whole phrase, and one of
     placeholders alone by its own words; capitals don't count in either.
     Repeated rows are each reported; other columns are ignored. Items are few beside documents:
     the pass over the documents is repeated for each ITEM_WORDS_AT_ONCE words of items.
@@ -194,7 +234,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     words = items.select(F.sum(F.size(F.split(F.coalesce("text", F.lit("")), r"\s+")))).first()[0] or 0
     blocks = 1 + words // ITEM_WORDS_AT_ONCE
-    schema = "doc_id long, item_id long, coverage double, first_word long, slots long, changed_slots long"
+    schema = "doc_id long, item_id long, coverage double, first_word long, slots long, changed_slots long, item_words long"
     out = None
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
@@ -210,22 +250,16 @@ def _search(sent):
         for batch in lots(batches, "text"):
             codes, starts = codes_of(batch.column("text"), pieces_by(_coded))
             (words, slots), values = templates(codes, starts), codes & ~FLAGS
-            at, window = items.find(words, values, slots)
-            doc = np.searchsorted(starts, at, "right") - 1
-            whole = at + WINDOW <= starts[doc + 1]
-            groups = defaultdict(list)
-            for d, i, a, w in zip(*(x[whole].tolist() for x in (doc, items.items[window], at, items.places[window]))):
-                groups[d, i].append((a, w))
             ids, rows = batch.column("doc_id"), []
-            for (d, i), found in groups.items():
-                if len(found) >= COVERAGE * items.windows[i] and (best := _occurrence(values, found, items, i)):
-                    rows.append((ids[d].as_py(), items.ids[i], best[0], best[1] - int(starts[d]), *best[2:]))
+            for d, i, found in items.find(words, values, slots, starts):
+                if best := _occurrence(values, found, items, i):
+                    rows.append((ids[d].as_py(), items.ids[i], best[0], best[1] - int(starts[d]), *best[2:], int(items.starts[i + 1] - items.starts[i])))
             for (d, i), (a, size) in items.find_short(values, starts).items():
                 own = items.slots[items.starts[i] : items.starts[i + 1]]
-                rows.append((ids[d].as_py(), items.ids[i], 1.0, a - int(starts[d]), len(set(values[a : a + size][own].tolist())), 0))
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "coverage", "first_word", "slots", "changed_slots"])
+                rows.append((ids[d].as_py(), items.ids[i], 1.0, a - int(starts[d]), len(set(values[a : a + size][own].tolist())), 0, size))
+            columns = list(zip(*rows)) or [()] * 7
+            kinds = [pa.int64(), pa.int64(), pa.float64(), *[pa.int64()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "coverage", "first_word", "slots", "changed_slots", "item_words"])
 
     return search
 
