@@ -1,8 +1,9 @@
 """Document quality by attention-based multiple-instance learning.
 
-A document is a bag of passages, and only the document has a label. Every passage is encoded;
-gated attention, learned from the labels, says how much each one counts; and the weighted sum
-of their codes is scored. So a bad stretch is noticed in a long text that is good elsewhere.
+A document is a bag of passages, and only the document has a label. Every passage is encoded
+from its characters and words; gated attention, learned from the labels, says how much each one
+counts; and the weighted sum of their codes is scored. So a bad stretch is noticed in a long
+text that is good elsewhere.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ from velomart.llm.words import codes_of, lots, pieces_by
 PASSAGE = 128
 #: Labelled documents that the model is fitted to, at most.
 TRAINING_DOCUMENTS = 6000
-EPOCHS, CODE, FEATURES = 40, 16, 12
+EPOCHS, CODE = 40, 16
+#: What is known of a passage: its counts, and the share of its words that fall into each hashed sort.
+COUNTS, SORTS = 12, 256
+FEATURES = COUNTS + SORTS
+#: How much one sort of words varies at least; so rare words don't outweigh the counts.
+LEAST_SPREAD = 0.02
 #: Pieces of text with the white space after them. None has more than 15 characters of a kind, so
 #: that four bits hold each count; characters of scripts without word blanks stand singly.
 UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
@@ -31,12 +37,15 @@ PIECE = regex.compile(rf"(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,15}})\s{{0,15}}|\s{{
 #: Kinds of characters counted in a piece.
 KINDS = (str.isalpha, str.isupper, str.isdigit, "!?".__contains__, "#$%&*|<>{}[]\\^~@=_+".__contains__, ".,;:".__contains__, "\n".__contains__)
 
+#: Characters that don't count at the ends of a word.
+AROUND_WORDS = " \t\n\r\f\v.,;:!?()[]\"'"
+
 
 def _counted(piece: str) -> list[int]:
     """A code for each piece: a hash of it above, and below it four bits for each kind of character."""
     out = []
     for part in PIECE.findall(piece) or [""]:
-        code = xxh3_64_intdigest(part.rstrip()) >> 32 << 32
+        code = xxh3_64_intdigest(part.lower().strip(AROUND_WORDS)) >> 32 << 32
         for i, kind in enumerate(KINDS):
             code |= sum(map(kind, part)) << 4 * i
         out.append(code)
@@ -59,7 +68,11 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     again = np.concatenate([[False], (word[1:] == word[:-1]) & (passage[1:] == passage[:-1])])[: len(word)]
     letters = np.maximum(1, kinds[0])
     rows = [k / length for k in kinds] + [kinds[1] / letters, distinct / length, total(again.astype(float)) / length, np.log1p(length) / 5, np.ones(n)]
-    return np.column_stack(rows).astype(np.float32), counts
+    out = np.empty((n, FEATURES), np.float32)
+    out[:, :COUNTS] = np.column_stack(rows)
+    sorts = np.bincount(passage * SORTS + (word % np.uint64(SORTS)).astype(np.int64), minlength=n * SORTS)
+    out[:, COUNTS:] = sorts.reshape(n, SORTS) / length[:, None]
+    return out, counts
 
 
 class Model:
@@ -85,6 +98,7 @@ class Model:
         if not len(labels):
             return self
         self.mean, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-3
+        self.spread[COUNTS:] += LEAST_SPREAD
         adam, starts = Adam(self.w, 0.01, 1e-4), np.cumsum(counts) - counts
         for _ in range(epochs):
             order = self.rng.permutation(len(labels))

@@ -59,7 +59,7 @@ def _harmless(rng: np.random.Generator) -> tuple[str, str]:
     hexadecimal = lambda n: _pick(rng, "0123456789abcdef", n)
     lead = rng.choice(PLAIN_LEADS)
     return (
-        lambda: (lead, "-".join(word() for _ in range(rng.integers(4, 9))) + "-" + number(999)),
+        lambda: (lead, rng.choice(["-", "_"]).join(word() for _ in range(rng.integers(4, 9))) + rng.choice(["", "-" + number(999)])),
         lambda: (lead, "_".join([number(2030), *(word() for _ in range(4)), "v2"])),
         lambda: (lead, "/".join(word() for _ in range(6)) + "/" + number(9999)),
         lambda: (lead, rng.choice([str.lower, str.upper, str.capitalize])("".join(word() for _ in range(rng.integers(4, 9))))),
