@@ -30,6 +30,8 @@ COUNTS, SORTS = 12, 256
 FEATURES = COUNTS + SORTS
 #: How much one sort of words varies at least; so rare words don't outweigh the counts.
 LEAST_SPREAD = 0.02
+#: A larger share of one sort says no more about words; repetition is among the counts.
+MOST_SHARE = 0.04
 #: Pieces of text with the white space after them. None has more than 15 characters of a kind, so
 #: that four bits hold each count; characters of scripts without word blanks stand singly.
 UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
@@ -71,7 +73,7 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     out = np.empty((n, FEATURES), np.float32)
     out[:, :COUNTS] = np.column_stack(rows)
     sorts = np.bincount(passage * SORTS + (word % np.uint64(SORTS)).astype(np.int64), minlength=n * SORTS)
-    out[:, COUNTS:] = sorts.reshape(n, SORTS) / length[:, None]
+    out[:, COUNTS:] = np.minimum(sorts.reshape(n, SORTS) / length[:, None], MOST_SHARE)
     return out, counts
 
 
