@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
+import weakref
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.conftest import spark
-from velomart.llm import tokens, token_groups
+from velomart.llm import tokens, token_groups, words
 from velomart.session import scratch_path
 
 __all__ = ["spark"]
@@ -98,3 +102,27 @@ def test_tables_without_tokens(spark, files):
         pairs, counted = token_groups.linked_tokens(spark.createDataFrame(rows, "doc_id long, text string"), *files, scratch_path(spark, "test"))
         assert pairs.isEmpty()
         assert [tuple(r) for r in counted.collect()] == [(None, 0, 0, 0, 0, 0, 0, "")] * len(rows)
+
+
+def test_few_lots_are_read_at_once(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        docs = spark.createDataFrame([(i, f"made-up text {i}") for i in range(30)], "doc_id long, text string").coalesce(1)
+        folder = scratch_path(spark, "lots")
+        files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+        assert token_groups.linked_tokens(docs, *files, folder)[1].count() == 30
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    groups = []
+    for path in Path(folder.removeprefix("file:"), "lots").glob("*.parquet"):
+        written = pq.ParquetFile(path).metadata
+        groups += [written.row_group(i).num_rows for i in range(written.num_row_groups)]
+    assert sum(groups) == 30
+    assert max(groups) <= token_groups.LOTS_AT_ONCE
+
+
+def test_a_worker_forgets_how_it_coded_text_before():
+    earlier = weakref.ref(tokens.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    words.pieces_by(words.plain_words)
+    gc.collect()
+    assert earlier() is None

@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +26,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from velomart.llm.tokens import Encoder
-from velomart.llm.words import Pieces, codes_of, lots
+from velomart.llm.words import Pieces, codes_of, lots, remembered
 from velomart.session import scratch_path
 
 #: A tokens that one row of the state vector passes; longer texts take several rows.
 STRETCH = 256
 #: Bytes of text worked on at once; arrays over tokens take some hundred times as much.
 BYTES_AT_ONCE = 1 << 20
+#: Lots in a row group. Spark reads up to 4,096 rows of a row group at once, and a lot takes megabytes.
+LOTS_AT_ONCE = 8
 #: An id pair as one number: the A id times this, plus the B id.
 B_IDS = 1 << 20
 
@@ -96,10 +97,9 @@ def _by_id(entries: dict[int, bytes]) -> pa.Array:
     return pa.array([entries.get(i, b"") for i in range(max(entries) + 1)], pa.large_binary())
 
 
-@lru_cache(maxsize=1)
 def coders(byte_level: str, sentence_piece: str) -> Coders:
-    """The two tokenizers, kept for the life of a Python worker."""
-    return Coders(byte_level, sentence_piece)
+    """The two tokenizers, kept while a Python worker codes text with them."""
+    return remembered(Coders, byte_level, sentence_piece)
 
 
 def _joined(entries: pa.Array, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -262,7 +262,7 @@ def linked_tokens(docs: DataFrame, byte_level: str, sentence_piece: str, folder:
             yield pa.RecordBatch.from_pylist([dict(zip(kept.names, [task << 32 | n, *row]))], kept)
 
     kept = pa.schema([(name, _arrow(kind)) for name, kind in (column.split() for column in LOT.split(", "))])
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(code, LOT).write.parquet(f"{folder}/lots")
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(code, LOT).write.option("parquet.block.row.count.limit", LOTS_AT_ONCE).parquet(f"{folder}/lots")
     of_lots = spark.read.schema(LOT).parquet(f"{folder}/lots").select("lot", "documents", F.posexplode("pairs").alias("place", "pair")).withColumn("documents", F.get("documents", "place"))
     counts = of_lots.groupBy("pair").agg(F.sum("documents").alias("documents"))
     a_id, b_id = F.shiftright("pair", B_IDS.bit_length() - 1), F.col("pair").bitwiseAND(B_IDS - 1)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,8 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from velomart.llm.words import remembered
+
 #: How byte-level BPE splits text into pretokens (the published pattern).
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that a Python worker remembers; further ones are encoded each time they occur.
@@ -126,7 +127,6 @@ def _with_ends(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.nda
     return np.insert(ids, starts[1:], end_id).astype("<u4", copy=False), starts + np.arange(len(starts))
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """The encoder of a tokenizer file, kept for the life of a Python worker."""
-    return Encoder(path)
+    """The encoder of a tokenizer file, kept while a Python worker codes text with it."""
+    return remembered(Encoder, path)

@@ -41,9 +41,18 @@ class Pieces(dict):
 
 
 @lru_cache(maxsize=1)
+def remembered(make: Callable, *args):
+    """`make(*args)`, kept for later tasks of a Python worker until something else takes its place.
+
+    Workers outlive a job. All ways to code text share this one place, so that what a worker
+    remembers of the pieces of text doesn't add up over the jobs it has served.
+    """
+    return make(*args)
+
+
 def pieces_by(make: Callable[[str], list[int]]) -> Pieces:
-    """What this worker remembers of pieces coded by `make`; another way takes its place."""
-    return Pieces(make)
+    """What this worker remembers of pieces coded by `make`."""
+    return remembered(Pieces, make)
 
 
 def lots(batches: Iterator[pa.RecordBatch], *columns: str, at_once: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
