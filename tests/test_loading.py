@@ -7,9 +7,12 @@ from decimal import Decimal
 import pytest
 
 from tests.rawdata import T0, store, staff, write_raw
+from velomart.operators import quality as Q
 from velomart.plans import checks, reports
-from velomart.plans.loading import ABORT, LoadedTables, Warehouse, refresh
+from velomart.plans.loading import ABORT, LoadedTables, Warehouse, refresh, written_keys
+from velomart.schema import ORDER_ITEMS
 from velomart.session import scratch_path
+from velomart.sources.raw import RawTables
 
 
 def _order(i, customer=1, store_id=1, staff_id=10, date="2023-05-01", at=T0):
@@ -170,3 +173,22 @@ def test_unknown_activity_counts_in_neither_column(t):
 def test_stock_report_keeps_zero_and_null_quantities(t):
     out = _rows(reports.stock_by_store_product(t), "quantity")
     assert out == sorted([(None,), (0,), (5,)], key=repr)
+
+
+def test_rows_of_large_extracts_are_checked_where_they_are_read(spark):
+    """However large the parents are, only keys are shuffled, never whole rows."""
+    raw_dir = write_raw(spark, BASE | {"shop_orders": [_order(1)], "order_lines": [_line(1, 1), _line(2, 1), _line(1, 1), _line(1, 2, None)]})
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables above any limit
+    try:
+        parents = {name: spark.createDataFrame([(1,)], f"{key} bigint") for name, key in (("orders", "order_id"), ("products", "product_id"))}
+        lines, folder = RawTables(spark, raw_dir).table("order_lines"), scratch_path(spark, "keys")
+        lost = written_keys(Q.lost_references(ORDER_ITEMS, lines, parents), folder)
+        checked = Q.check_rows(ORDER_ITEMS, lines, None, lost)
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert sorted((r["order_id"], r["item_id"], r["codes"]) for r in checked.collect()) == [
+            (1, 1, []), (1, 1, []), (1, 2, []), (2, 1, ["fk:order_id"]),
+        ]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
