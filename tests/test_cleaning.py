@@ -142,3 +142,8 @@ def test_length_cuts_only_trailing_blanks(spark):
     inner_blank = "a" * 9 + " b"
     out = _one(spark, [fits, too_long, inner_blank, "é" * 10], _fit10, _fits10)
     assert out == [("a" * 10, True), (too_long[:10], False), (inner_blank[:10], False), ("é" * 10, True)]
+
+
+def test_a_date_is_parsed_once_by_the_parser_of_its_layout():
+    """Each failed attempt costs more than a date that is read."""
+    assert str(C.to_date("v")).count("try_to_date") == len(C.DATE_LAYOUTS)
