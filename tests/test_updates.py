@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.rawdata import RAW_SCHEMAS
+from velomart.operators import quality as Q
 from velomart.plans.loading import Warehouse, refresh, warehouse
 from velomart.plans.samples import consistent_sample
 from velomart.plans.updates import update_warehouse, warehouse_diff
-from velomart.schema import LOAD_ORDER
+from velomart.schema import LOAD_ORDER, spec
 from velomart.session import scratch_path
 from velomart.sources.csv import infer_types, read_csv, write_csv
+from velomart.sources.raw import RawTables
 
 
 def _put(spark, root, name, rows):
@@ -76,6 +78,29 @@ def test_an_update_equals_a_refresh_and_follows_parents(spark):
     assert warehouse_diff(after, after).isEmpty()
 
 
+def test_a_table_follows_its_parents_without_a_shuffle_of_its_rows(spark):
+    s = spec("stocks")
+    checked = "row_number long, store_id long, product_id long, quantity int, t__store_id long, t__product_id long, t__quantity int, codes array<string>"
+    rows = [(1, 1, 1, 5, 1, 1, 5, []), (2, 1, 2, 6, 1, 2, 6, []), (3, 1, 2, 7, 1, 2, 7, []), (4, 1, 3, 8, 1, 3, 8, ["fk:product_id"])]
+    gone = F.broadcast(spark.createDataFrame([(1, True), (3, False)], "key long, gone boolean"))
+    repeated = F.broadcast(spark.createDataFrame([(1, 2, 2)], "t__store_id long, t__product_id long, winner_row_number long"))
+    now = Q.recheck_references(s, spark.createDataFrame(rows, checked), {"product_id": gone})
+    left, came = Q.moved_rows(s, now, repeated, repeated)
+    assert [tuple(r) for r in left.collect()] == [(1, 1, 5)] and [tuple(r) for r in came.collect()] == [(1, 3, 8)]
+    for df in (left, came):
+        assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_extract_comes_from_the_first_folder_that_has_it(spark):
+    old, new = scratch_path(spark, "old-extracts"), scratch_path(spark, "new-extracts")
+    for name, folders in (("brands", (old, new)), ("categories", (old,))):
+        for folder in folders:
+            _put(spark, folder, name, [(1, folder[-5:])])
+    raw = RawTables(spark, [new, old])
+    assert raw["brands"].first()[1] == new[-5:] and raw["categories"].first()[1] == old[-5:]
+    assert not raw.exists("stocks")
+
+
 def test_a_sample_is_complete_and_has_no_broken_references(spark):
     full, target = warehouse(spark, data_dir("sf0.001")), scratch_path(spark, "sample-test")
     keys = consistent_sample(full, target)
