@@ -154,6 +154,22 @@ def test_order_batches_resume_to_the_same_table(spark):
     assert a == b
 
 
+def test_order_batches_are_judged_without_a_shuffle_of_their_rows(spark):
+    wh = warehouse(spark, data_dir("sf0.001"))
+    batches = increments.OrderBatches(spark, wh, scratch_path(spark, "batches-judged"))
+    first, *later = batches.pending()
+    assert batches.apply(max_batches=1) == [first]
+    rows = batches.judged(later)
+    assert rows.where("_accepted").join(batches.table(), "order_id").isEmpty()
+    assert rows.count() == wh.checked("orders").count() - batches.judged([first]).count()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables above any limit
+    try:
+        assert "hashpartitioning" not in batches.judged(later)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_distinct_estimates_are_within_five_percent(spark):
     sf = data_dir("sf0.01")
     t = warehouse(spark, sf)
