@@ -95,3 +95,16 @@ def test_unchanged_extracts_are_not_loaded_again(spark):
     with open(f"{raw}/brands.csv", "a") as f:
         f.write("2,Bolt\n")
     assert warehouse(spark, raw)["brands"].count() == 2
+
+
+def test_lines_are_not_sorted_to_tell_files_apart(spark):
+    # Invented files, two of which have the same header.
+    from velomart.sources import csv
+
+    d = tempfile.mkdtemp(prefix="velomart-csv-kinds-")
+    for name, text in {"a": "x,y\n1,2\n", "b": "y,x\n2,1\n", "c": "x,y\n0,0\n"}.items():
+        with open(f"{d}/{name}.csv", "w") as f:
+            f.write(text)
+    kinds = csv._file_kinds(spark, d)
+    assert sorted([os.path.basename(f) for f in files] for files in kinds.values()) == [["a.csv", "c.csv"], ["b.csv"]]
+    assert "SortAggregate" not in csv._files(spark, d)._jdf.queryExecution().executedPlan().toString()
