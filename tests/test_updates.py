@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.rawdata import RAW_SCHEMAS
 from velomart.operators import quality as Q
+from velomart.plans import updates
 from velomart.plans.loading import Warehouse, refresh, warehouse
 from velomart.plans.samples import consistent_sample
 from velomart.plans.updates import update_warehouse, warehouse_diff
@@ -91,6 +92,32 @@ def test_a_table_follows_its_parents_without_a_shuffle_of_its_rows(spark):
         assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_moved_parents_are_sent_as_id_sets(spark, monkeypatch):
+    # Invented products, of which every other one is lost and as many are new; ids may be negative.
+    monkeypatch.setattr(updates, "KEYS_AT_HAND", 10)
+    ids = range(-1000, 1000)
+    changes = [([i], "removed" if i % 2 else "added") for i in ids]
+    moved = updates._moved(spark.createDataFrame(changes, "key array<long>, change string"), scratch_path(spark, "moved-test"))
+    assert moved.count() == 32
+    checked = "row_number long, t__product_id long, codes array<string>"
+    rows = [(i, i, [] if i % 2 else ["fk:product_id"]) for i in ids] + [(5000, 5000, []), (5001, None, []), (5002, 5002, ["fk:product_id"])]
+    now = Q.recheck_references(spec("stocks"), spark.createDataFrame(rows, checked), {"product_id": moved})
+    assert "hashpartitioning" not in now._jdf.queryExecution().executedPlan().toString()
+    assert {r["row_number"] for r in now.where(F.size("codes") > 0).collect()} == {*range(-999, 1000, 2), 5002}
+
+
+def test_a_comparison_shuffles_no_whole_rows(spark):
+    s = spec("brands")
+    # Invented brands, every one of which differs or is there only once, save the last.
+    before = spark.createDataFrame([(1, "A"), (2, None), (3, "C"), (5, "E")], "brand_id long, brand_name string")
+    after = spark.createDataFrame([(1, "B"), (2, ""), (4, "D"), (5, "E")], "brand_id long, brand_name string")
+    path = scratch_path(spark, "comparison-test")
+    found = updates.row_changes(s, before, after, path).collect()
+    expected = [(1, "changed", ["brand_name"]), (2, "changed", ["brand_name"]), (3, "removed", []), (4, "added", [])]
+    assert sorted((r["key"][0], r["change"], r["changed_columns"]) for r in found) == expected
+    assert spark.read.parquet(path).columns == ["brand_id", "change"]
+
+
 def test_an_extract_comes_from_the_first_folder_that_has_it(spark):
     old, new = scratch_path(spark, "old-extracts"), scratch_path(spark, "new-extracts")
     for name, folders in (("brands", (old, new)), ("categories", (old,))):
